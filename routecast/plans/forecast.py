@@ -17,6 +17,9 @@ from routecast.operators.asof import nearest_observation
 from routecast.operators.stations import available_stations, nearest_station
 from routecast.operators.waypoints import FORWARD, lookback_years, with_eta
 from routecast.plans.common import inputs, write_table
+from routecast.plans.sql_parts import (
+    NEAREST_STATION, READINGS, REQUESTS, STATIONS, WAYPOINTS, iso_sql, nearest_observation_sql,
+    with_parts)
 from routecast.sources.archive import archive_manifest
 from routecast.sources.catalog import station_cleanse
 from routecast.sources.observations import readings
@@ -81,3 +84,21 @@ def run_route_forecast_exact_time(spark: SparkSession, base_dir: str) -> DataFra
     forecast = route_forecast(RouteInputs.load(spark, base_dir), resolution_s=1)
     return forecast.select("request_id", "route_id", "idx", "eta", "obs_ts", "obs_year",
                            "temperature")
+
+
+def _forecast_sql(eta: str, resolution_s: int, skip_missing: bool) -> str:
+    return with_parts(REQUESTS, WAYPOINTS, STATIONS, NEAREST_STATION, READINGS,
+                      nearest_observation_sql(eta, resolution_s, skip_missing)) + f"""
+SELECT w.request_id, w.route_id, w.idx, w.lat, w.lng, w.{eta} AS eta,
+       {iso_sql('w.' + eta)} AS datetime, b.obs_ts, b.obs_year, b.temperature
+FROM wp w LEFT JOIN no_best b ON b.request_id = w.request_id AND b.idx = w.idx"""
+
+
+# Forecast by brute force: forward ETA, whole hours, markers skipped.
+ROUTE_FORECAST_SQL = _forecast_sql("eta_fwd", 3600, True)
+# Countdown ETA, whole hours, markers kept as candidates.
+ROUTE_FORECAST_COUNTDOWN_SQL = _forecast_sql("eta_cd", 3600, False)
+# Forward ETA, gap in whole seconds.
+ROUTE_FORECAST_EXACT_TIME_SQL = (
+    "SELECT request_id, route_id, idx, eta, obs_ts, obs_year, temperature FROM ("
+    + _forecast_sql("eta_fwd", 1, True) + ")")
