@@ -56,15 +56,22 @@ def station_matches(waypoints: DataFrame, catalog: DataFrame, listing: DataFrame
     return nearest_station(years, candidates, checkpoint_rounds=checkpoint_rounds)
 
 
-def route_forecast(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
-                   resolution_s: int = 3600, checkpoint_rounds: bool = True) -> DataFrame:
-    """One row per waypoint: ETA and the observed temperature nearest to it."""
+def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
+                    resolution_s: int = 3600, checkpoint_rounds: bool = True) -> dict:
+    """The forecast and its intermediate frames: waypoints, matches, nearest, forecast."""
     waypoints = waypoints_with_eta(src.requests, eta_mode)
     matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
     nearest = nearest_observation(targets, readings(src.lines), resolution_s, skip_missing)
-    return (waypoints.join(nearest, ["request_id", "idx"], "left")
-            .select(*FORECAST_COLUMNS))
+    forecast = (waypoints.join(nearest, ["request_id", "idx"], "left")
+                .select(*FORECAST_COLUMNS))
+    return {"waypoints": waypoints, "matches": matches, "nearest": nearest, "forecast": forecast}
+
+
+def route_forecast(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
+                   resolution_s: int = 3600, checkpoint_rounds: bool = True) -> DataFrame:
+    """One row per waypoint: ETA and the observed temperature nearest to it."""
+    return forecast_frames(src, eta_mode, skip_missing, resolution_s, checkpoint_rounds)["forecast"]
 
 
 def run_route_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
