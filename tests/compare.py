@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
@@ -11,14 +13,17 @@ import pandas as pd
 from routecast.sources.tables import RAW_TABLES
 
 
-def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the raw tables of ``base_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(value):
@@ -28,6 +33,12 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None
@@ -49,24 +60,21 @@ def _norm(value):
     return value
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+def _sorted(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def spark_frame(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns)
+def spark_rows(df, columns: list[str]) -> list[tuple]:
+    return _sorted([tuple(_norm(r[c]) for c in columns) for r in df.collect()])
 
 
 def diff(spark_df, base_dir: str, sql: str, columns: list[str] | None = None, limit: int = 5):
     """Rows only in Spark and rows only in DuckDB (empty lists when equal)."""
-    left = spark_frame(spark_df)
-    right = duckdb_frame(base_dir, sql)
-    cols = columns or list(left.columns)
-    a, b = rows_of(left, cols), rows_of(right, cols)
+    cols = columns or list(spark_df.columns)
+    duck_cols, duck = duckdb_rows(base_dir, sql)
+    pos = [duck_cols.index(c) for c in cols]
+    a = spark_rows(spark_df, cols)
+    b = _sorted([tuple(_norm(r[i]) for i in pos) for r in duck])
     from collections import Counter
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
