@@ -47,9 +47,11 @@ def _norm(value):
     if hasattr(value, "item") and not isinstance(value, (list, tuple, dict)):
         return _norm(value.item())
     if hasattr(value, "tolist"):
-        return [_norm(v) for v in value.tolist()]
+        return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):
-        return [_norm(v) for v in value]
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if hasattr(value, "isoformat") and getattr(value, "tzinfo", None) is not None:
         return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
     try:
