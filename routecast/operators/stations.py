@@ -16,6 +16,8 @@ points, so a route requested many times costs one search.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,45 +52,77 @@ def _distance(lat: Column, lng: Column, s_lat: Column, s_lng: Column) -> Column:
 
 PROBE_KEY = ["year", "lat", "lng"]
 
+# Candidate tables up to this many rows are broadcast to every task (about
+# 40 bytes a row); larger ones are shuffled on the cell key instead.
+MAX_BROADCAST_ROWS = 2_000_000
+# Whole-globe extent in square degrees, to size the first grid.
+GLOBE_AREA = 180.0 * 360.0
+
+
+def first_cell(n_candidates_per_year: float, cells: tuple[float, ...] = DEFAULT_CELLS) -> int:
+    """Index of the first grid to try: about one station per cell on average."""
+    if n_candidates_per_year <= 0:
+        return len(cells) - 1
+    spacing = math.sqrt(GLOBE_AREA / n_candidates_per_year)
+    for i, size in enumerate(cells):
+        if size >= spacing:
+            return max(i - 1, 0)
+    return len(cells) - 1
+
 
 def _best(pairs: DataFrame) -> DataFrame:
     """Top-1 candidate per probe; ties on distance go to the later line."""
-    return (pairs.groupBy(*PROBE_KEY)
-            .agg(F.min_by(F.struct("distance_deg", "catalog_line", "usaf", "wban"),
-                          F.struct("distance_deg", (-F.col("catalog_line")).alias("neg_line")))
-                 .alias("b"))
+    key = F.struct("distance_deg", (-F.col("catalog_line")).alias("neg_line"),
+                   "catalog_line", "usaf", "wban")
+    return (pairs.groupBy(*PROBE_KEY).agg(F.min(key).alias("b"))
             .select(*PROBE_KEY, "b.distance_deg", "b.catalog_line", "b.usaf", "b.wban"))
 
 
 def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
                            cells: tuple[float, ...] = DEFAULT_CELLS,
-                           checkpoint_rounds: bool = True) -> DataFrame:
+                           checkpoint_rounds: bool = True,
+                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Nearest candidate for each probe.
 
     ``probes``: distinct (year, lat, lng), non-null.  ``candidates``: year,
     catalog_line, usaf, wban, lat, lng.  Returns year, lat, lng,
     catalog_line, usaf, wban, distance_deg for every probe whose year has a
     candidate.
+
+    The candidate table is counted once: below ``max_broadcast_rows`` it is
+    broadcast, so the probe side is never shuffled for the join, and the
+    count also picks the first grid so that most probes are decided in one
+    round.  Probes are hash-partitioned on their key once; the per-probe
+    top-1 then reuses that partitioning.
     """
     # Equal positions in a year: only the latest line can ever win.
     cands = (candidates.groupBy("year", "lat", "lng")
              .agg(F.max_by(F.struct("catalog_line", "usaf", "wban"), "catalog_line").alias("s"))
              .select("year", "lat", "lng", "s.catalog_line", "s.usaf", "s.wban"))
+    if checkpoint_rounds:
+        cands = cut_lineage(cands)
+    stats = cands.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("year").alias("years")).first()
+    n_cands, n_years = stats["n"], max(stats["years"], 1)
+    small = n_cands <= max_broadcast_rows
+    rounds = cells[first_cell(n_cands / n_years, cells):]
+    parts = probes.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    pending = probes.repartition(int(parts), *PROBE_KEY)
+    if checkpoint_rounds:
+        pending = cut_lineage(pending)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    pending = probes
+    stations = cands.select("year", "catalog_line", "usaf", "wban",
+                            F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     found: list[DataFrame] = []
-    for size in cells:
+    for size in rounds:
         near = (pending
                 .withColumn("dx", F.explode(offsets))
                 .withColumn("dy", F.explode(offsets))
                 .withColumn("cx", _cell(F.col("lat"), size) + F.col("dx"))
                 .withColumn("cy", _cell(F.col("lng"), size) + F.col("dy"))
                 .drop("dx", "dy"))
-        binned = (cands.select("year", "catalog_line", "usaf", "wban",
-                               F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-                  .withColumn("cx", _cell(F.col("s_lat"), size))
+        binned = (stations.withColumn("cx", _cell(F.col("s_lat"), size))
                   .withColumn("cy", _cell(F.col("s_lng"), size)))
-        pairs = (near.join(binned, ["year", "cx", "cy"])
+        pairs = (near.join(F.broadcast(binned) if small else binned, ["year", "cx", "cy"])
                  .select(*PROBE_KEY, "catalog_line", "usaf", "wban",
                          _distance(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
                          .alias("distance_deg")))
@@ -98,12 +132,9 @@ def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
         decided = best.where(F.col("distance_deg") < F.lit(size))
         found.append(decided)
         pending = pending.join(decided.select(*PROBE_KEY), PROBE_KEY, "left_anti")
-        if checkpoint_rounds:
-            pending = cut_lineage(pending)
-    # What no grid decided: compare with every candidate of the year.
-    rest = (pending.join(cands.select("year", "catalog_line", "usaf", "wban",
-                                      F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")),
-                         "year")
+    # What no grid decided: compare with every candidate of the year.  Only
+    # probes in years with very few stations get here.
+    rest = (pending.join(F.broadcast(stations) if small else stations, "year")
             .select(*PROBE_KEY, "catalog_line", "usaf", "wban",
                     _distance(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
                     .alias("distance_deg")))

@@ -20,6 +20,7 @@ from routecast.plans.common import inputs, write_table
 from routecast.plans.sql_parts import (
     NEAREST_STATION, READINGS, REQUESTS, STATIONS, WAYPOINTS, iso_sql, nearest_observation_sql,
     with_parts)
+from routecast.session import cut_lineage
 from routecast.sources.archive import archive_manifest
 from routecast.sources.catalog import station_cleanse
 from routecast.sources.observations import readings
@@ -58,8 +59,14 @@ def station_matches(waypoints: DataFrame, catalog: DataFrame, listing: DataFrame
 
 def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
                     resolution_s: int = 3600, checkpoint_rounds: bool = True) -> dict:
-    """The forecast and its intermediate frames: waypoints, matches, nearest, forecast."""
+    """The forecast and its intermediate frames: waypoints, matches, nearest, forecast.
+
+    Waypoints are read four times (look-back years, matches, targets, the
+    final join), so the parsed request bodies are materialised once.
+    """
     waypoints = waypoints_with_eta(src.requests, eta_mode)
+    if checkpoint_rounds:
+        waypoints = cut_lineage(waypoints)
     matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
     nearest = nearest_observation(targets, readings(src.lines), resolution_s, skip_missing)

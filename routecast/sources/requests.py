@@ -36,12 +36,13 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("body"))
     parsed = distinct.withColumn("doc", doc)
     v = F.col("doc")
-    doc_type = F.schema_of_variant(v)
-    points_type = _type_of(v, "$.points")
+    # A parsed document is an object exactly when its text starts with '{'.
+    is_object = F.col("body").rlike(r"^[ \t\n\r]*\{")
+    points = F.try_variant_get(v, "$.points", "array<variant>")
     duration_type = _type_of(v, "$.legs.duration.value")
     distance_type = _type_of(v, "$.legs.distance.value")
-    reason = (F.when(v.isNull() | ~doc_type.startswith("OBJECT"), F.lit("bad_json"))
-              .when(points_type.isNull() | ~points_type.startswith("ARRAY"), F.lit("no_points"))
+    reason = (F.when(v.isNull() | ~is_object, F.lit("bad_json"))
+              .when(points.isNull(), F.lit("no_points"))
               .when(duration_type.isNull() | (duration_type == "VOID"), F.lit("no_duration"))
               .when(~_is_json_integer(duration_type), F.lit("bad_duration")))
     valid = reason.isNull()
@@ -52,7 +53,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         F.when(valid, F.try_variant_get(v, "$.legs.duration.value", "bigint")).alias("duration_s"),
         F.when(valid & _is_json_integer(distance_type),
                F.try_variant_get(v, "$.legs.distance.value", "bigint")).alias("distance_m"),
-        F.when(valid, F.array_size(F.try_variant_get(v, "$.points", "array<variant>"))).alias("n_points"),
+        F.when(valid, F.array_size(points)).alias("n_points"),
     )
 
 
