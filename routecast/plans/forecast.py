@@ -58,7 +58,8 @@ def station_matches(waypoints: DataFrame, catalog: DataFrame, listing: DataFrame
 
 
 def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
-                    resolution_s: int = 3600, checkpoint_rounds: bool = True) -> dict:
+                    resolution_s: int = 3600, checkpoint_rounds: bool = True,
+                    observations: DataFrame | None = None) -> dict:
     """The forecast and its intermediate frames: waypoints, matches, nearest, forecast.
 
     Waypoints are read four times (look-back years, matches, targets, the
@@ -69,16 +70,19 @@ def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: boo
         waypoints = cut_lineage(waypoints)
     matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
-    nearest = nearest_observation(targets, readings(src.lines), resolution_s, skip_missing)
+    obs = observations if observations is not None else readings(src.lines)
+    nearest = nearest_observation(targets, obs, resolution_s, skip_missing)
     forecast = (waypoints.join(nearest, ["request_id", "idx"], "left")
                 .select(*FORECAST_COLUMNS))
     return {"waypoints": waypoints, "matches": matches, "nearest": nearest, "forecast": forecast}
 
 
 def route_forecast(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
-                   resolution_s: int = 3600, checkpoint_rounds: bool = True) -> DataFrame:
+                   resolution_s: int = 3600, checkpoint_rounds: bool = True,
+                   observations: DataFrame | None = None) -> DataFrame:
     """One row per waypoint: ETA and the observed temperature nearest to it."""
-    return forecast_frames(src, eta_mode, skip_missing, resolution_s, checkpoint_rounds)["forecast"]
+    return forecast_frames(src, eta_mode, skip_missing, resolution_s, checkpoint_rounds,
+                           observations)["forecast"]
 
 
 def run_route_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
