@@ -111,8 +111,10 @@ def nearest_observation(targets: DataFrame, readings: DataFrame,
     # dist >= 0, so truncating the quotient is a floor; both operands are
     # whole microseconds far below 2**53, so the double quotient is exact
     # enough never to cross an integer.
-    per_year = looked.select("request_id", "idx", "eta", *SY,
-                             (dist.cast("long") / res_micros).cast("long").alias("gap"))
+    # A station-year without any candidate reading has no gap and takes no part.
+    per_year = (looked.select("request_id", "idx", "eta", *SY,
+                              (dist.cast("long") / res_micros).cast("long").alias("gap"))
+                .where(F.col("gap").isNotNull()))
     winner = (per_year.groupBy("request_id", "idx", "eta")
               .agg(F.min_by(F.struct("gap", "usaf", "wban", "year"),
                             F.struct("gap", (-F.col("year")).alias("neg_year"))).alias("w"))

@@ -50,6 +50,9 @@ def test_nearest_observation_equals_brute_force(spark):
     for i in range(200):
         eta = base + dt.timedelta(seconds=rnd.randint(-86400 * 60, 86400 * 60))
         targets += [(i, 1, eta, "S", "1", 2016), (i, 1, eta, "S", "1", 2015)]
+        if i % 3 == 0:
+            # A matched station-year that has no readings at all.
+            targets.append((i, 1, eta, "S", "1", 2017))
     t = spark.createDataFrame(targets, "request_id long, idx int, eta timestamp, usaf string, wban string, year int")
     r = spark.createDataFrame(readings, "usaf string, wban string, year int, line_no long, obs_ts timestamp, temperature_tenths int")
     for res, skip in ((3600, True), (1, True), (3600, False)):
