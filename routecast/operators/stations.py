@@ -105,8 +105,9 @@ def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
     n_cands, n_years = stats["n"], max(stats["years"], 1)
     small = n_cands <= max_broadcast_rows
     rounds = cells[first_cell(n_cands / n_years, cells):]
-    parts = probes.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    pending = probes.repartition(int(parts), *PROBE_KEY)
+    # Hash-partitioned on the key without a fixed count, so adaptive
+    # execution can size the partitions.
+    pending = probes.repartition(*PROBE_KEY)
     if checkpoint_rounds:
         pending = cut_lineage(pending)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])

@@ -146,7 +146,9 @@ def run_training_examples_export(spark: SparkSession, base_dir: str) -> DataFram
            .select("file_path", *SY, "line_no", "label",
                    libsvm_text(F.col("label"), F.col("features"), integer_label=True).alias("line")))
     path = new_output_dir(spark, "training_examples")
-    (out.repartition(*SY).sortWithinPartitions(*SY, "line_no")
+    # Each task writes its own files into the folder of every station-year it
+    # holds, so a busy station-year is spread over many tasks and files.
+    (out.sortWithinPartitions(*SY, "line_no")
      .select(*SY, F.col("line").alias("value"))
      .write.mode("overwrite").partitionBy(*SY).text(path))
     return out.select("file_path", "line_no", "label", "line")
