@@ -20,7 +20,9 @@ done in two exact steps:
 
 Readings are first reduced to one row per station-year and minute (the
 smallest line number of that minute), combined map-side, so repeated lines
-and dense stations shrink before any shuffle.
+and dense stations shrink before any shuffle.  The hourly bins are built once
+and kept in the shared folder, since both steps read them; a stream builds
+them once when it starts and hands them to every micro-batch.
 """
 
 from __future__ import annotations
@@ -29,9 +31,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.timefmt import epoch_hour
+from routecast.session import cut_lineage
 
 SY = ["usaf", "wban", "year"]
 HOUR_MICROS = 3_600_000_000
+# Sets of wanted station-years up to this many rows are broadcast to the
+# reading scan (at most stations x look-back years, a few dozen bytes each);
+# larger sets are joined by shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+# The minute summary packs a line number and a temperature in tenths into one
+# long, line_no * 2**15 + (temperature_tenths + 9999): a valid temperature
+# field is a sign and four digits, so the offset value fits in 15 bits, and
+# line numbers below 2**48 keep the product inside a long.
+PACK_SHIFT = 32768
+TEMPERATURE_OFFSET = 9999
 
 
 def _hour_of_micros(micros: Column) -> Column:
@@ -39,10 +52,18 @@ def _hour_of_micros(micros: Column) -> Column:
 
 
 def minute_summary(readings: DataFrame) -> DataFrame:
-    """One row per station-year and reading instant: smallest line and its temperature."""
-    return (readings.groupBy(*SY, "obs_ts")
-            .agg(F.min_by(F.struct("line_no", "temperature_tenths"), "line_no").alias("r"))
-            .select(*SY, "obs_ts", "r.line_no", "r.temperature_tenths"))
+    """One row per station-year and reading instant: smallest line and its temperature.
+
+    The pair is packed into one long so that the least line is a plain
+    ``min``: a hash aggregate, combined map-side, where a struct-valued
+    aggregate would sort every reading.  Copies of a line fall together.
+    """
+    packed = F.col("line_no") * F.lit(PACK_SHIFT) + (F.col("temperature_tenths") + F.lit(TEMPERATURE_OFFSET))
+    return (readings.groupBy(*SY, "obs_ts").agg(F.min(packed).alias("p"))
+            .select(*SY, "obs_ts",
+                    F.expr(f"(p - pmod(p, {PACK_SHIFT})) div {PACK_SHIFT}").alias("line_no"),
+                    F.expr(f"pmod(p, {PACK_SHIFT}) - {TEMPERATURE_OFFSET}").cast("int")
+                    .alias("temperature_tenths")))
 
 
 def hourly_bins(minutes: DataFrame) -> DataFrame:
@@ -54,6 +75,27 @@ def hourly_bins(minutes: DataFrame) -> DataFrame:
                  F.min("obs_ts").alias("first_ts"), F.max("obs_ts").alias("last_ts")))
 
 
+def reading_bins(readings: DataFrame, skip_missing: bool = True,
+                 station_years: DataFrame | None = None) -> DataFrame:
+    """Hourly bins of candidate readings, optionally of chosen station-years only.
+
+    ``readings``: usaf, wban, year, line_no, obs_ts, temperature_tenths; copies
+    of a line may be present.  With ``skip_missing`` the missing marker 9999
+    is no candidate.  ``station_years`` (usaf, wban, year, distinct) is
+    counted and broadcast below ``MAX_BROADCAST_KEYS`` rows, so the reading
+    scan is filtered in place and never shuffled on the station key, where
+    one busy station would load a single task.
+    """
+    cand = readings
+    if skip_missing:
+        cand = cand.where(F.col("temperature_tenths") != 9999)
+    if station_years is not None:
+        keys = station_years.select(*SY)
+        small = keys.count() <= MAX_BROADCAST_KEYS
+        cand = cand.join(F.broadcast(keys) if small else keys, SY, "left_semi")
+    return hourly_bins(minute_summary(cand))
+
+
 def hourly_index(bins: DataFrame, probe_hours: DataFrame) -> DataFrame:
     """As-of index over the non-empty hours and the hours waypoints ask about.
 
@@ -73,27 +115,30 @@ def hourly_index(bins: DataFrame, probe_hours: DataFrame) -> DataFrame:
                        F.min("first_ts").over(after).alias("next_ts"))
 
 
-def nearest_observation(targets: DataFrame, readings: DataFrame,
-                        resolution_s: int = 3600, skip_missing: bool = True) -> DataFrame:
+def nearest_observation(targets: DataFrame, readings: DataFrame | None = None,
+                        resolution_s: int = 3600, skip_missing: bool = True,
+                        bins: DataFrame | None = None) -> DataFrame:
     """Reading of the matched station-years closest to the ETA in whole units.
 
     ``targets``: request_id, idx, eta, usaf, wban, year (one row per matched
     look-back year).  ``readings``: usaf, wban, year, line_no, obs_ts,
-    temperature_tenths (valid distinct readings, station-year from the file).
-    Returns request_id, idx, obs_year, line_no, obs_ts, gap, temperature for
-    every waypoint with at least one candidate.  The missing marker 9999 is
-    skipped with ``skip_missing`` and otherwise reads as 999 degrees.
+    temperature_tenths (valid readings, station-year from the file; copies of
+    a line may be present).  Instead of readings, ``bins`` may hold the
+    hourly bins of ``reading_bins`` built beforehand with the same
+    ``skip_missing``.  Returns request_id, idx, obs_year, line_no, obs_ts,
+    gap, temperature for every waypoint with at least one candidate.  The
+    missing marker 9999 is skipped with ``skip_missing`` and otherwise reads
+    as 999 degrees.
     """
     if resolution_s < 1:
         raise ValueError("resolution_s must be a positive number of seconds")
     res_micros = F.lit(int(resolution_s) * 1_000_000)
-    cand = readings
-    if skip_missing:
-        cand = cand.where(F.col("temperature_tenths") != 9999)
-    needed = targets.select(*SY).distinct()
-    cand = cand.join(needed, SY, "left_semi")
-    minutes = minute_summary(cand)
-    bins = hourly_bins(minutes)
+    if bins is None:
+        if readings is None:
+            raise ValueError("give the readings or their hourly bins")
+        needed = targets.select(*SY).distinct()
+        # Both steps read the bins: keep them once in the shared folder.
+        bins = cut_lineage(reading_bins(readings, skip_missing, needed))
 
     # Step 1: least gap per waypoint and station-year.
     keyed = targets.withColumn("hour", epoch_hour(F.col("eta")))

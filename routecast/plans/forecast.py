@@ -49,29 +49,42 @@ def waypoints_with_eta(requests: DataFrame, eta_mode: str = FORWARD) -> DataFram
     return with_eta(route_waypoints(requests), eta_mode)
 
 
+def station_candidates(catalog: DataFrame, listing: DataFrame) -> DataFrame:
+    """Catalogue lines that are candidates per year (see ``available_stations``)."""
+    return available_stations(station_cleanse(catalog), archive_manifest(listing))
+
+
 def station_matches(waypoints: DataFrame, catalog: DataFrame, listing: DataFrame,
-                    checkpoint_rounds: bool = True) -> DataFrame:
+                    checkpoint_rounds: bool = True,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Nearest available station per waypoint and look-back year."""
-    candidates = available_stations(station_cleanse(catalog), archive_manifest(listing))
+    if candidates is None:
+        candidates = station_candidates(catalog, listing)
     years = lookback_years(waypoints.select("request_id", "idx", "as_of", "lat", "lng"))
     return nearest_station(years, candidates, checkpoint_rounds=checkpoint_rounds)
 
 
 def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
                     resolution_s: int = 3600, checkpoint_rounds: bool = True,
-                    observations: DataFrame | None = None) -> dict:
+                    candidates: DataFrame | None = None,
+                    bins: DataFrame | None = None) -> dict:
     """The forecast and its intermediate frames: waypoints, matches, nearest, forecast.
 
     Waypoints are read four times (look-back years, matches, targets, the
     final join), so the parsed request bodies are materialised once.
+    ``candidates`` (from ``station_candidates``) and ``bins`` (hourly
+    reading bins from ``reading_bins`` with the same ``skip_missing``) may be
+    built beforehand, as a stream does once for all its micro-batches.
+    Copies of an archive line fall together in the per-minute summary, so
+    the readings are not de-duplicated separately.
     """
     waypoints = waypoints_with_eta(src.requests, eta_mode)
     if checkpoint_rounds:
         waypoints = cut_lineage(waypoints)
-    matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds)
+    matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds, candidates)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
-    obs = observations if observations is not None else readings(src.lines)
-    nearest = nearest_observation(targets, obs, resolution_s, skip_missing)
+    obs = None if bins is not None else readings(src.lines, distinct=False)
+    nearest = nearest_observation(targets, obs, resolution_s, skip_missing, bins=bins)
     forecast = (waypoints.join(nearest, ["request_id", "idx"], "left")
                 .select(*FORECAST_COLUMNS))
     return {"waypoints": waypoints, "matches": matches, "nearest": nearest, "forecast": forecast}
@@ -79,10 +92,11 @@ def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: boo
 
 def route_forecast(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
                    resolution_s: int = 3600, checkpoint_rounds: bool = True,
-                   observations: DataFrame | None = None) -> DataFrame:
+                   candidates: DataFrame | None = None,
+                   bins: DataFrame | None = None) -> DataFrame:
     """One row per waypoint: ETA and the observed temperature nearest to it."""
     return forecast_frames(src, eta_mode, skip_missing, resolution_s, checkpoint_rounds,
-                           observations)["forecast"]
+                           candidates, bins)["forecast"]
 
 
 def run_route_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

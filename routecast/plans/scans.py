@@ -163,7 +163,7 @@ def run_nearest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
     waypoints = waypoints_with_eta(src.requests)
     matches = station_matches(waypoints, src.catalog, src.listing)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
-    return nearest_observation(targets, readings(src.lines))
+    return nearest_observation(targets, readings(src.lines, distinct=False))
 
 
 NEAREST_OBSERVATION_SQL = with_parts(

@@ -81,26 +81,31 @@ def observation_timestamps(lines: DataFrame) -> DataFrame:
         "file_path", "line_no", obs_timestamp(F.col("line")).alias("obs_ts"))
 
 
-def readings(lines: DataFrame, keep_line: bool = False, keep_ingested: bool = False) -> DataFrame:
+def readings(lines: DataFrame, keep_line: bool = False, keep_ingested: bool = False,
+             distinct: bool = True) -> DataFrame:
     """Valid distinct readings keyed by the station-year of their file.
 
     Columns: usaf, wban, year (from the file path), file_path, line_no, obs_ts,
     temperature_tenths, and optionally line and ingested_at.  Lines of files
     whose path is not an archive path keep null station keys.
+
+    Repeated deliveries are identical rows, so lines are decoded first and
+    the copies dropped on the narrow decoded rows: the shuffle carries a few
+    typed columns instead of the whole line text.  ``distinct=False`` keeps
+    the copies for callers whose own aggregate absorbs them.
     """
     line = F.col("line")
     checks = _line_checks(line)
     parts = path_parts(F.col("file_path"))
     valid = checks["long_enough"] & checks["obs_ts"].isNotNull() & checks["temperature_ok"]
-    cols = ["file_path", "line_no", "line"] + (["ingested_at"] if keep_ingested else [])
     extra = ([line] if keep_line else []) + ([F.col("ingested_at")] if keep_ingested else [])
-    return (distinct_lines(lines.select(*cols))
-            .where(valid)
-            .select(parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
-                    parts["year"].alias("year"), "file_path", "line_no",
-                    checks["obs_ts"].alias("obs_ts"),
-                    F.substring(line, 88, 5).cast("int").alias("temperature_tenths"),
-                    *extra))
+    decoded = (lines.where(valid)
+               .select(parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
+                       parts["year"].alias("year"), "file_path", "line_no",
+                       checks["obs_ts"].alias("obs_ts"),
+                       F.substring(line, 88, 5).cast("int").alias("temperature_tenths"),
+                       *extra))
+    return distinct_lines(decoded) if distinct else decoded
 
 
 def observation_measures(lines: DataFrame) -> DataFrame:
@@ -115,15 +120,15 @@ def observation_measures(lines: DataFrame) -> DataFrame:
     valid = checks["long_enough"] & checks["obs_ts"].isNotNull() & checks["temperature_ok"]
     temp = F.substring(line, 88, 5)
     pressure = F.substring(line, 100, 5)
-    return (distinct_lines(lines.select("file_path", "line_no", "line"))
-            .where(valid)
-            .select("file_path", "line_no",
-                    (decimal_text_to_double(F.substring(line, 29, 6)) / 1000).alias("latitude"),
-                    (decimal_text_to_double(F.substring(line, 35, 7)) / 1000).alias("longitude"),
-                    (decimal_text_to_double(temp) / 10).alias("air_temperature"),
-                    (temp == TEMPERATURE_MISSING).alias("temperature_missing"),
-                    (decimal_text_to_double(pressure) / 10).alias("sea_level_pressure"),
-                    (pressure == PRESSURE_MISSING).alias("pressure_missing")))
+    return distinct_lines(
+        lines.where(valid)
+        .select("file_path", "line_no",
+                (decimal_text_to_double(F.substring(line, 29, 6)) / 1000).alias("latitude"),
+                (decimal_text_to_double(F.substring(line, 35, 7)) / 1000).alias("longitude"),
+                (decimal_text_to_double(temp) / 10).alias("air_temperature"),
+                (temp == TEMPERATURE_MISSING).alias("temperature_missing"),
+                (decimal_text_to_double(pressure) / 10).alias("sea_level_pressure"),
+                (pressure == PRESSURE_MISSING).alias("pressure_missing")))
 
 
 def observation_rows(lines: DataFrame) -> DataFrame:
@@ -140,14 +145,14 @@ def observation_rows(lines: DataFrame) -> DataFrame:
     temp = F.substring(line, 88, 5)
     dew = F.substring(line, 94, 5)
     pressure = F.substring(line, 100, 5)
-    first = distinct_lines(lines.select("file_path", "line_no", "line", "ingested_at"))
-    return (first.where(valid)
-            .select("file_path", "line_no",
-                    parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
-                    parts["year"].alias("year"),
-                    checks["obs_ts"].alias("obs_ts"),
-                    F.when(temp != TEMPERATURE_MISSING, temp.cast("int") / 10).alias("temperature"),
-                    (temp == TEMPERATURE_MISSING).alias("temperature_missing"),
-                    F.when(dew != TEMPERATURE_MISSING, decimal_text_to_double(dew) / 10).alias("dew_point"),
-                    F.when(pressure != PRESSURE_MISSING, decimal_text_to_double(pressure) / 10).alias("pressure"),
-                    "ingested_at"))
+    return distinct_lines(
+        lines.where(valid)
+        .select("file_path", "line_no",
+                parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
+                parts["year"].alias("year"),
+                checks["obs_ts"].alias("obs_ts"),
+                F.when(temp != TEMPERATURE_MISSING, temp.cast("int") / 10).alias("temperature"),
+                (temp == TEMPERATURE_MISSING).alias("temperature_missing"),
+                F.when(dew != TEMPERATURE_MISSING, decimal_text_to_double(dew) / 10).alias("dew_point"),
+                F.when(pressure != PRESSURE_MISSING, decimal_text_to_double(pressure) / 10).alias("pressure"),
+                "ingested_at"))

@@ -14,11 +14,38 @@ RAW_TABLES = (
     "person_records", "number_lists", "example_lines",
 )
 
+# Tables whose rows are parsed one by one (fixed-width records, JSON bodies,
+# LibSVM lines), with the columns that identify a delivery: rows equal in
+# them are copies.
+PARSED_TABLE_KEYS = {
+    "obs_lines": ["file_path", "line_no"],
+    "example_lines": ["file_path", "line_no"],
+    "route_requests": ["request_id"],
+    "person_records": ["record_id"],
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame, key: list[str]) -> DataFrame:
+    """Spread a scan that has fewer splits than task slots over all slots.
+
+    A file stored as one large row group is read by a single task, and every
+    line would then be parsed on one core.  Such a scan is hash-partitioned
+    on its delivery key, which also groups the copies of a row for the later
+    de-duplication.  A table read in at least as many splits as there are
+    slots, which is every large table, is left as it is: no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *key)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    key = PARSED_TABLE_KEYS.get(name)
+    return spread_scan(df, key) if key else df
