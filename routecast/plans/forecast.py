@@ -134,3 +134,33 @@ ROUTE_FORECAST_COUNTDOWN_SQL = _forecast_sql("eta_cd", 3600, False)
 ROUTE_FORECAST_EXACT_TIME_SQL = (
     "SELECT request_id, route_id, idx, eta, obs_ts, obs_year, temperature FROM ("
     + _forecast_sql("eta_fwd", 1, True) + ")")
+
+
+def route_temperature_summary(forecast: DataFrame) -> DataFrame:
+    """Compact trip overview: one row per request with at least one waypoint.
+
+    n_points waypoints, n_answered of them with a temperature, their share,
+    and the least, greatest and mean temperature along the route (null when
+    nothing is answered).  A per-request aggregate, combined map-side.
+    """
+    t = F.col("temperature")
+    return (forecast.groupBy("request_id", "route_id")
+            .agg(F.count(F.lit(1)).alias("n_points"), F.count(t).alias("n_answered"),
+                 F.min(t).alias("min_temperature"), F.max(t).alias("max_temperature"),
+                 F.avg(t).alias("mean_temperature"))
+            .select("request_id", "route_id", "n_points", "n_answered",
+                    (F.col("n_answered") / F.col("n_points")).alias("answered_share"),
+                    "min_temperature", "max_temperature", "mean_temperature"))
+
+
+def run_route_temperature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-request temperature range and answered share of the forward forecast."""
+    return route_temperature_summary(route_forecast(RouteInputs.load(spark, base_dir)))
+
+
+# Per-request summary over the brute-force forecast.
+ROUTE_TEMPERATURE_SUMMARY_SQL = (
+    "SELECT request_id, route_id, count(*) AS n_points, count(temperature) AS n_answered, "
+    "count(temperature) / count(*) AS answered_share, min(temperature) AS min_temperature, "
+    "max(temperature) AS max_temperature, avg(temperature) AS mean_temperature FROM ("
+    + ROUTE_FORECAST_SQL + ") GROUP BY request_id, route_id")

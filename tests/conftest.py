@@ -23,3 +23,11 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set beside the scale folders")
+    return path
