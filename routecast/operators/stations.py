@@ -157,9 +157,8 @@ def nearest_station(waypoint_years: DataFrame, candidates: DataFrame,
     """
     located = waypoint_years.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     probe_key = ["year", "lat", "lng"]
+    # Distinct probes are partitioned on their key and kept once by the search.
     probes = located.select(*probe_key).distinct()
-    if checkpoint_rounds:
-        probes = cut_lineage(probes)
     answered = nearest_station_probes(probes, candidates, cells, checkpoint_rounds)
     return (located.select("request_id", "idx", *probe_key)
             .join(answered, probe_key)
