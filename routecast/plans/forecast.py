@@ -71,7 +71,8 @@ def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: boo
     """The forecast and its intermediate frames: waypoints, matches, nearest, forecast.
 
     Waypoints are read four times (look-back years, matches, targets, the
-    final join), so the parsed request bodies are materialised once.
+    final join), so the parsed request bodies are materialised once, and so
+    are the station matches.
     ``candidates`` (from ``station_candidates``) and ``bins`` (hourly
     reading bins from ``reading_bins`` with the same ``skip_missing``) may be
     built beforehand, as a stream does once for all its micro-batches.
@@ -82,6 +83,10 @@ def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: boo
     if checkpoint_rounds:
         waypoints = cut_lineage(waypoints)
     matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds, candidates)
+    if checkpoint_rounds:
+        # Read by the as-of join four times and by the model jobs: keep the
+        # union of the search rounds once instead of re-running its anti-joins.
+        matches = cut_lineage(matches)
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
     obs = None if bins is not None else readings(src.lines, distinct=False)
     nearest = nearest_observation(targets, obs, resolution_s, skip_missing, bins=bins)
