@@ -140,12 +140,15 @@ def station_year_coverage(lines: DataFrame, block_lines: int = 1 << 20) -> DataF
     parts = path_parts(F.col("file_path"))
     valid = checks["long_enough"] & checks["obs_ts"].isNotNull() & checks["temperature_ok"]
     t10 = F.when(valid, F.substring(line, 88, 5).cast("int"))
-    decoded = (distinct_lines(lines.select("file_path", "line_no", "line"))
-               .select(parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
-                       parts["year"].alias("year"), "line_no",
-                       F.coalesce(valid, F.lit(False)).alias("valid"),
-                       F.when(valid, checks["obs_ts"]).alias("obs_ts"), t10.alias("t10"))
-               .where(F.col("year").isNotNull()))
+    # Lines are decoded first and copies dropped on the narrow rows.
+    decoded = (distinct_lines(
+                   lines.select("file_path", "line_no",
+                                parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
+                                parts["year"].alias("year"),
+                                F.coalesce(valid, F.lit(False)).alias("valid"),
+                                F.when(valid, checks["obs_ts"]).alias("obs_ts"), t10.alias("t10"))
+                   .where(F.col("year").isNotNull()))
+               .drop("file_path"))
     plausible = F.col("valid") & (F.col("t10") != 9999) & \
         (F.expr("t10 div 10") > -50) & (F.expr("t10 div 10") < 50)
     counts = decoded.groupBy(*SY).agg(
@@ -203,13 +206,17 @@ def observation_arrival_lag(lines: DataFrame) -> DataFrame:
     checks = _line_checks(line)
     parts = path_parts(F.col("file_path"))
     valid = checks["long_enough"] & checks["obs_ts"].isNotNull() & checks["temperature_ok"]
-    first = (lines.groupBy("file_path", "line_no")
-             .agg(F.min("ingested_at").alias("ingested_at"), F.first("line").alias("line")))
+    # Copies of a line are identical, so lines are decoded before the
+    # per-line aggregate and the shuffle carries no line text.
+    decoded = (lines.where(valid)
+               .select("file_path", "line_no", parts["usaf"].alias("usaf"),
+                       parts["wban"].alias("wban"), parts["year"].alias("year"),
+                       checks["obs_ts"].alias("obs_ts"), "ingested_at")
+               .where(F.col("year").isNotNull()))
+    first = (decoded.groupBy("file_path", "line_no", *SY)
+             .agg(F.min("ingested_at").alias("ingested_at"), F.min("obs_ts").alias("obs_ts")))
     lag_us = F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("obs_ts"))
-    return (first.where(valid)
-            .select(parts["usaf"].alias("usaf"), parts["wban"].alias("wban"),
-                    parts["year"].alias("year"), checks["obs_ts"].alias("obs_ts"), "ingested_at")
-            .where(F.col("year").isNotNull())
+    return (first
             .withColumn("lag_us", lag_us)
             .groupBy(*SY)
             .agg(F.count(F.lit(1)).alias("n"),

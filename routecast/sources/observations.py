@@ -77,8 +77,8 @@ def observation_quarantine(lines: DataFrame) -> DataFrame:
 
 def observation_timestamps(lines: DataFrame) -> DataFrame:
     """One row per distinct line with its UTC instant (null when impossible)."""
-    return distinct_lines(lines.select("file_path", "line_no", "line")).select(
-        "file_path", "line_no", obs_timestamp(F.col("line")).alias("obs_ts"))
+    return distinct_lines(lines.select(
+        "file_path", "line_no", obs_timestamp(F.col("line")).alias("obs_ts")))
 
 
 def readings(lines: DataFrame, keep_line: bool = False, keep_ingested: bool = False,
