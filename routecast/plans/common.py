@@ -27,3 +27,14 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return spark.read.parquet(target)
+
+
+def by_partition_files(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` rebalanced on its table partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds, many
+    small files; with it adaptive execution gathers each value's rows and
+    splits a large value (a year of a busy archive) into files of about the
+    advisory partition size.
+    """
+    return df.hint("rebalance", *partition_by)

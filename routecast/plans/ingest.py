@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routecast.plans.common import inputs
+from routecast.plans.common import by_partition_files, inputs
 from routecast.plans.sql_parts import READINGS, with_parts
 from routecast.session import new_output_dir
 from routecast.sources.observations import observation_quarantine, observation_rows
@@ -26,7 +26,7 @@ def observation_ingest(lines: DataFrame, table_path: str, quarantine_path: str)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (observation_rows(lines).select(*INGEST_COLUMNS)
+        (by_partition_files(observation_rows(lines).select(*INGEST_COLUMNS), ["year"])
          .write.mode("overwrite").partitionBy("year").parquet(table_path))
         observation_quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
     finally:
