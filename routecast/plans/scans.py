@@ -10,20 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.operators.asof import nearest_observation
-from routecast.operators.stations import available_stations, nearest_station
+from routecast.operators.stations import available_stations
 from routecast.operators.waypoints import COUNTDOWN, FORWARD, lookback_years, with_eta
 from routecast.functions.layout import RECORD_LAYOUT
 from routecast.plans.common import inputs, write_table
-from routecast.plans.forecast import RouteInputs, station_matches, waypoints_with_eta
+from routecast.plans.forecast import RouteInputs, forecast_frames, station_matches
 from routecast.plans.sql_parts import (
     NEAREST_STATION, READINGS, REQUESTS, STATIONS, WAYPOINTS, iso_sql, nearest_observation_sql,
     with_parts)
 from routecast.sources.archive import archive_manifest, listing_non_archives, observation_scan
 from routecast.sources.catalog import station_catalog_scan, station_cleanse
 from routecast.sources.observations import (
-    observation_decode, observation_measures, observation_quarantine, observation_timestamps,
-    readings)
+    observation_decode, observation_measures, observation_quarantine, observation_timestamps)
 from routecast.sources.requests import (
     route_request_quarantine, route_request_scan, route_waypoints)
 
@@ -159,11 +157,8 @@ SELECT request_id, idx, year, catalog_line, usaf, wban, distance_deg FROM ns"""
 
 
 def run_nearest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
-    src = RouteInputs.load(spark, base_dir)
-    waypoints = waypoints_with_eta(src.requests)
-    matches = station_matches(waypoints, src.catalog, src.listing)
-    targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
-    return nearest_observation(targets, readings(src.lines, distinct=False))
+    """The as-of step of the forward forecast, with its inputs kept as the forecast keeps them."""
+    return forecast_frames(RouteInputs.load(spark, base_dir))["nearest"]
 
 
 NEAREST_OBSERVATION_SQL = with_parts(
