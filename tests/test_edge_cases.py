@@ -135,3 +135,31 @@ def test_classes_and_plausibility(spark):
     assert [r.c for r in rows if r.ok] == [1, 2, 12, 13, 13, 14, 25]
     mids = spark.createDataFrame([(12,), (13,), (16,)], "k int").select(band_midpoint(F.col("k")).alias("m"))
     assert [r.m for r in mids.collect()] == [-6, 0, 14]
+
+
+def test_minute_summary_equals_brute_force(spark):
+    from routecast.operators.asof import minute_summary
+    t0 = dt.datetime(2023, 5, 1, 10, 0)
+    # Made-up readings: copies of a line, negative and extreme temperatures,
+    # the missing marker, several lines in one minute and a very large line
+    # number.
+    rows = [
+        ("010000", "99999", 2023, 7, t0, -9999),
+        ("010000", "99999", 2023, 7, t0, -9999),
+        ("010000", "99999", 2023, 3, t0, 9999),
+        ("010000", "99999", 2023, 9, t0, 0),
+        ("010000", "99999", 2023, 2**40 + 5, t0 + dt.timedelta(minutes=1), -1),
+        ("010000", "99999", 2023, 2**40 + 4, t0 + dt.timedelta(minutes=1), 250),
+        ("020000", "99999", 2023, 0, t0, -37),
+        ("020000", "99999", 2022, 1, t0, 12),
+    ]
+    df = spark.createDataFrame(rows, "usaf string, wban string, year int, line_no long, "
+                                     "obs_ts timestamp, temperature_tenths int")
+    got = {(r.usaf, r.wban, r.year, r.obs_ts.replace(tzinfo=None)): (r.line_no, r.temperature_tenths)
+           for r in minute_summary(df).collect()}
+    want = {}
+    for u, w, y, line, ts, t in rows:
+        key = (u, w, y, ts)
+        if key not in want or line < want[key][0]:
+            want[key] = (line, t)
+    assert got == want
