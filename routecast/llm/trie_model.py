@@ -4,7 +4,9 @@ A trie of byte contexts up to ``ORDER`` bytes long predicts the next byte.  The
 longest known context speaks first; if it has not seen the byte, it escapes to
 the context one byte shorter, in which the bytes just ruled out no longer count
 (symbol exclusion).  With n occurrences and d distinct bytes in a context, a
-byte seen c times has probability (2c - 1) / 2n and the escape d / 2n.
+byte seen c times has probability (c - DISCOUNT) / n and the escape
+d * DISCOUNT / n.  Contexts of two bytes or more, except the longest, count in
+how many longer contexts a byte was new rather than how often it came.
 
 Contexts and the byte after them are packed into one integer, the byte lowest.
 Since a longer context sees no byte that its shorter ones have not, what
@@ -18,6 +20,8 @@ import numpy as np
 from routecast.llm.textbytes import Words, gather_spans
 
 ORDER = 5
+#: What each byte seen in a context gives up for the escape.
+DISCOUNT = 0.3
 SPACE, END = 0x20, 0x0A
 
 
@@ -83,8 +87,11 @@ class ContextTrie:
         before, after = np.nonzero(pairs)
         lowest = [summed(after.astype(np.uint64), pairs[before, after]),
                   summed((before * 256 + after).astype(np.uint64), pairs[before, after])]
-        for order in range(ORDER + 1):
-            keys, n = lowest[order] if order < 2 else summed(packed & _low_bytes(order + 1), counts)
+        higher = [summed(packed, counts)]
+        for order in range(ORDER - 1, 1, -1):
+            keys = higher[-1][0] & _low_bytes(order + 1)
+            higher.append(summed(keys, np.ones(len(keys), np.int64)))
+        for order, (keys, n) in enumerate(lowest + higher[::-1]):
             contexts, total = summed(keys >> np.uint64(8), n)
             _, distinct = summed(keys >> np.uint64(8), np.ones_like(n))
             left, kinds = np.zeros_like(total), np.zeros_like(total)
@@ -111,9 +118,9 @@ class ContextTrie:
             of = np.where(excluded, kinds, look_up(contexts, distinct, context))
             known = open_ & (all_here > 0)
             hit, escape = known & (count > 0), known & (count == 0)
-            result[hit] += np.log10((2 * count[hit] - 1) / (2 * here[hit]))
+            result[hit] += np.log10((count[hit] - DISCOUNT) / here[hit])
             costly = escape & (here > 0)
-            result[costly] += np.log10(of[costly] / (2 * here[costly]))
+            result[costly] += np.log10(DISCOUNT * of[costly] / here[costly])
             left = np.where(escape, look_up(contexts, next_left, context), left)
             kinds = np.where(escape, look_up(contexts, next_kinds, context), kinds)
             excluded |= escape
