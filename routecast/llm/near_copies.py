@@ -10,8 +10,8 @@ as the sets do, and sketches of parts merge by taking the larger register.
    of n members makes n - 1 pairs.
 3. A pair stays if its similarity may reach the threshold by the joint
    likelihood of the registers, and becomes a link if the full sets confirm it.
-4. Where a bucket's members still lie in different components, those that are
-   not yet together are compared as well, in blocks, by their sketches.
+4. Members that their bucket's first class did not link are compared with the
+   bucket's other members as well, in blocks, by their sketches.
 
 Two sets at the threshold of 0.85 miss all bands with a probability below
 1e-6; larger similarities far more rarely.
@@ -65,14 +65,12 @@ def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def may_reach(n_a: np.ndarray, n_b: np.ndarray, registers_a: np.ndarray, registers_b: np.ndarray,
-              least: float) -> np.ndarray:
+def may_reach(n_a: np.ndarray, n_b: np.ndarray, above: np.ndarray, below: np.ndarray, least: float) -> np.ndarray:
     """Whether the similarity of pairs of sets may be ``least`` or more.
 
     The joint likelihood of a similarity follows from how many registers of
-    one sketch are larger than, smaller than or equal to the other's.
+    the first sketch are ``above`` and ``below`` those of the second.
     """
-    above, below = (registers_a > registers_b).sum(-1), (registers_a < registers_b).sum(-1)
     share_a, share_b = n_a / (n_a + n_b), n_b / (n_a + n_b)
     most = np.minimum(n_a, n_b) / np.maximum(n_a, n_b)
     chance = lambda x: -np.log(1 - np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -120,34 +118,53 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(bucket.reshape(-1).view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
 
 
-def _plausible_pairs(least: float):
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Registers above and below for rows (a, b, n_a, n_b, sketch_a, sketch_b)."""
+    for batch in batches:
+        if batch.num_rows:
+            a, b = _registers(batch.column(4)), _registers(batch.column(5))
+            yield pa.record_batch([*batch.columns[:4], pa.array((a > b).sum(1)), pa.array((a < b).sum(1))],
+                                  names=["a", "b", "n_a", "n_b", "above", "below"])
+
+
+def _plausible(least: float):
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b, n_a, n_b = (batch.column(i).to_numpy() for i in range(4))
-                kept = may_reach(n_a, n_b, _registers(batch.column(4)), _registers(batch.column(5)), least)
-                yield pa.record_batch([pa.array(a[kept]), pa.array(b[kept])], names=["a", "b"])
+                kept = may_reach(*(batch.column(i).to_numpy() for i in range(2, 6)), least)
+                yield batch.select([0, 1]).filter(pa.array(kept))
 
     return estimate
 
 
 def _pairs_of_blocks(least: float):
-    """Plausible pairs of members of one bucket that lie in different components."""
+    """Pairs of members of one bucket of which one at least is not linked to its first class.
+
+    A table holds many pairs of blocks, each with the members of both.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        node, n, component, block = (table[name].to_numpy() for name in ("node", "n_shingles", "component", "block"))
+        table = table.sort_by([("bucket", "ascending"), ("left", "ascending"), ("right", "ascending")])
+        bucket, left, right, node, n, linked, block = (
+            table[name].to_numpy() for name in ("bucket", "left", "right", "node", "n_shingles", "linked", "block"))
         registers = _registers(table["sketch"])
-        left, right = table["left"][0].as_py(), table["right"][0].as_py()
-        mine, other = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        found = []
-        for i in mine:
-            near = other[(component[other] != component[i]) & ((node[other] > node[i]) | (left != right))]
-            near = near[(registers[near] == registers[i]).sum(1) >= (least - 0.2) * REGISTERS]
-            if len(near):
-                near = near[may_reach(np.full(len(near), n[i]), n[near], registers[i], registers[near], least)]
-                found += [(min(node[i], x), max(node[i], x)) for x in node[near]]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)) + 1
+        found = [np.zeros((0, 6), np.int64)]
+        for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(node)]):
+            rows = np.arange(start, end)
+            other = rows[block[start:end] == right[start]]
+            for i in rows[block[start:end] == left[start]]:
+                near = other[~(linked[other] & linked[i]) & ((node[other] > node[i]) | (left[start] != right[start]))]
+                near = near[np.minimum(n[near], n[i]) >= least * np.maximum(n[near], n[i])]
+                if len(near):
+                    near = near[(registers[near] == registers[i]).sum(1) >= (least - 0.2) * REGISTERS]
+                if len(near):
+                    # The smaller node comes first, so that a pair found in several buckets is one row.
+                    above, below = (registers[i] > registers[near]).sum(1), (registers[i] < registers[near]).sum(1)
+                    pair = np.stack([np.full(len(near), node[i]), node[near], np.full(len(near), n[i]), n[near], above, below], 1)
+                    found.append(np.where((node[i] < node[near])[:, None], pair, pair[:, [1, 0, 3, 2, 5, 4]]))
+        pairs = np.concatenate(found)
+        return pa.table({name: pa.array(pairs[:, i]) for i, name in enumerate(("a", "b", "n_a", "n_b", "above", "below"))})
 
     return compare
 
@@ -211,25 +228,27 @@ def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Da
     members = cut_lineage(bands.join(hubs, "bucket").where("node <> hub"))
 
     of = classes.select("node", "n_shingles", "sketch")
+    counted = "a long, b long, n_a long, n_b long, above long, below long"
     pairs = (members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
              .join(of.toDF("b", "n_b", "sketch_b"), "b").join(of.toDF("a", "n_a", "sketch_a"), "a")
-             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-             .mapInArrow(_plausible_pairs(least), "a long, b long"))
-    links = corpus.links(pairs)
-
-    # What the first classes of the buckets did not bring together.
-    label = connected_components(links).toDF("node", "component")
-    placed = members.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count("*").alias("others"))
-             .where("low <> high").select("bucket", F.ceil(F.col("others") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_compared, counted))
+    links = corpus.links(pairs.mapInArrow(_plausible(least), "a long, b long"))
+
+    # Members that the first classes of their buckets did not link.
+    placed = members.join(links.toDF("hub", "node").withColumn("linked", F.lit(True)), ["hub", "node"], "left")
+    placed = placed.select("bucket", "node", F.coalesce("linked", F.lit(False)).alias("linked"))
+    split = (placed.groupBy("bucket").agg(F.count("*").alias("others"), F.count_if("linked").alias("together"))
+             .where("others > 1 and together < others")
+             .select("bucket", F.ceil(F.col("others") / BLOCK_MEMBERS).cast("int").alias("blocks")))
     number = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     blocks = (placed.join(split, "bucket").join(of, "node").withColumn("block", number)
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("bucket", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"),
-                      "node", "n_shingles", "component", "sketch", "block"))
-    more = blocks.groupBy("bucket", "left", "right").applyInArrow(_pairs_of_blocks(least), "a long, b long").distinct()
-    links = links.unionByName(corpus.links(more))
+                      "node", "n_shingles", "linked", "sketch", "block"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("bucket", "left", "right"), F.lit(parts)).alias("part")
+    more = blocks.groupBy(part).applyInArrow(_pairs_of_blocks(least), counted).distinct()
+    links = links.unionByName(corpus.links(more.mapInArrow(_plausible(least), "a long, b long")))
 
     label = connected_components(links).toDF("node", "component")
     named = (classes.join(label, "node", "left")

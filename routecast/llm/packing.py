@@ -33,7 +33,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces that wait in a task's memory at most before they are packed.
 GROUP_PIECES = 200_000
 #: Texts are encoded in runs of about this many bytes.
-ENCODED_RUN_BYTES = 1 << 23
+ENCODED_RUN_BYTES = 1 << 21
 
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

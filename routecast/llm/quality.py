@@ -31,6 +31,8 @@ KEPT_FROM = 0.3
 CODE, WIDTH, STEP = 8, 8, 4  # numbers per byte, bytes a filter sees, bytes between its places
 FILTERS, HIDDEN = 32, 16
 CHUNK_PLACES, CHUNK_STEP = 96, 48  # places of the filters per chunk, and between chunks
+#: Texts are scored in runs of about this many bytes.
+SCORED_RUN_BYTES = 1 << 16
 STEPS, BATCH_TEXTS, RATE = 700, 32, 0.004
 
 SCHEMA = "doc_id long, held_out boolean, score double, predicted int"
@@ -144,7 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_texts: int = LABELLED
 
 
 def _scored(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
-    runs = [network.scores(data, offsets) for _, _, data, offsets in text_runs(texts, 1 << 18)]
+    runs = [network.scores(data, offsets) for _, _, data, offsets in text_runs(texts, SCORED_RUN_BYTES)]
     return np.concatenate(runs) if runs else np.zeros(0)
 
 

@@ -19,8 +19,9 @@ IS_SPACE[list(SPACES)] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-#: Texts are handled in runs of about this many bytes, which fit the CPU caches.
-RUN_BYTES = 1 << 21
+#: Texts are handled in runs of about this many bytes: their arrays fit the CPU
+#: caches and reuse the same memory from run to run.
+RUN_BYTES = 1 << 19
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)

@@ -29,7 +29,7 @@ WORD_START = "▁"
 #: A longer word is counted in parts of this many bytes.
 WORD_BYTES = 256
 #: Words are gathered over runs of about this many bytes of text.
-COUNTED_RUN_BYTES = 1 << 23
+COUNTED_RUN_BYTES = 1 << 21
 
 SCHEMA = "doc_id long, n_words long, n_tokens long, log_score double"
 
