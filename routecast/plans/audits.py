@@ -38,18 +38,19 @@ def _hull_diameter(pdf: pd.DataFrame) -> pd.DataFrame:
                          "max_shift_deg": [diameter(pdf[["lat", "lng"]].to_numpy())]})
 
 
-def max_shift(stations: DataFrame, salts: int = 64) -> DataFrame:
+def max_shift(stations: DataFrame, part_rows: int = 1000) -> DataFrame:
     """Greatest distance between two located lines of each station.
 
     The diameter of a point set is attained on its convex hull, and the hull
-    of a union is the hull of the parts' hulls.  Lines are spread over
-    ``salts`` parts per station, each part reduced to its hull, and only the
+    of a union is the hull of the parts' hulls.  Lines are spread over parts
+    of about ``part_rows`` positions per station, each part reduced to its hull, and only the
     hull vertices meet in the final per-station task, so no task ever holds
     all lines of a busy station.
     """
     pts = (stations.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-           .select(*STATION, "lat", "lng").distinct()
-           .withColumn("salt", F.pmod(F.xxhash64("lat", "lng"), F.lit(salts))))
+           .select(*STATION, "lat", "lng").distinct())
+    parts = pts.groupBy(*STATION).agg(F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).alias("parts"))
+    pts = pts.join(parts, STATION).withColumn("salt", F.pmod(F.xxhash64("lat", "lng"), F.col("parts"))).drop("parts")
     schema = "usaf string, wban string, lat double, lng double"
     hulls = pts.groupBy(*STATION, "salt").applyInPandas(_hull_part, schema)
     return hulls.groupBy(*STATION).applyInPandas(
@@ -69,7 +70,7 @@ def catalog_duplicate_stations(catalog: DataFrame) -> DataFrame:
     shifts = max_shift(dup_lines)
     return (counts.join(shifts, STATION, "left")
             .select(*STATION, "n_lines", "first_line", "last_line",
-                    F.when(F.col("n_located") >= 2, F.col("max_shift_deg")).alias("max_shift_deg")))
+                    F.when(F.col("n_located") >= 2, F.coalesce("max_shift_deg", F.lit(0.0))).alias("max_shift_deg")))
 
 
 def run_catalog_duplicate_stations(spark: SparkSession, base_dir: str) -> DataFrame:

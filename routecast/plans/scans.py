@@ -190,7 +190,7 @@ def run_observation_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 OBSERVATION_TIMESTAMP_SQL = with_parts(READINGS) + """
-SELECT file_path, line_no, obs_ts FROM rd_all"""
+SELECT file_path, line_no, CASE WHEN long_enough THEN obs_ts END AS obs_ts FROM rd_all"""
 
 
 def run_observation_measures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def parse_libsvm(line: Column, num_features: int = NUM_FEATURES) -> tuple[Column
     """(label double, features array<double>) of one LibSVM line."""
     tokens = F.split(F.trim(F.regexp_replace(line, r"[\r\n\t]", " ")), " +")
     label = F.try_element_at(tokens, F.lit(1)).try_cast("double")
-    pairs = F.transform(F.slice(tokens, 2, 1 << 20),
+    pairs = F.transform(F.slice(tokens, F.lit(2), F.size(tokens)),
                         lambda t: F.struct(F.split(t, ":").getItem(0).try_cast("int").alias("i"),
                                            F.split(t, ":").getItem(1).try_cast("double").alias("v")))
     features = F.transform(

@@ -33,8 +33,12 @@ def _line_checks(line: Column) -> dict[str, Column]:
 
 
 def obs_timestamp(line: Column) -> Column:
-    """UTC instant of the date (yyyyMMdd) and time (HHmm) fields, null if impossible."""
-    return _line_checks(line)["obs_ts"]
+    """UTC instant of the date (yyyyMMdd) and time (HHmm) fields.
+
+    Null if it is impossible or the line lacks a part of its mandatory section.
+    """
+    checks = _line_checks(line)
+    return F.when(checks["long_enough"], checks["obs_ts"])
 
 
 def observation_decode(lines: DataFrame) -> DataFrame:

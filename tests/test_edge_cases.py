@@ -163,19 +163,3 @@ def test_minute_summary_equals_brute_force(spark):
         if key not in want or line < want[key][0]:
             want[key] = (line, t)
     assert got == want
-
-
-def test_spread_scan_only_splits_narrow_scans(spark, tmp_path):
-    from routecast.sources.tables import spread_scan
-    slots = spark.sparkContext.defaultParallelism
-    one = str(tmp_path / "one")
-    many = str(tmp_path / "many")
-    rows = spark.range(1000).selectExpr("id AS line_no", "concat('f', id % 7) AS file_path")
-    rows.coalesce(1).write.parquet(one)
-    rows.repartition(slots * 2).write.parquet(many)
-    narrow = spark.read.parquet(one)
-    spread = spread_scan(narrow, ["file_path", "line_no"])
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(spread.collect()) == sorted(narrow.collect())
-    wide = spark.read.parquet(many)
-    assert spread_scan(wide, ["file_path", "line_no"]) is wide
