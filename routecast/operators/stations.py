@@ -17,6 +17,7 @@ points, so a route requested many times costs one search.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def first_cell(n_candidates_per_year: float, cells: tuple[float, ...] = DEFAULT_
     spacing = math.sqrt(GLOBE_AREA / n_candidates_per_year)
     for i, size in enumerate(cells):
         if size >= spacing:
-            return max(i - 1, 0)
+            return i
     return len(cells) - 1
 
 
@@ -107,7 +108,9 @@ def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
     rounds = cells[first_cell(n_cands / n_years, cells):]
     # Hash-partitioned on the key without a fixed count, so adaptive
     # execution can size the partitions.
-    pending = probes.repartition(*PROBE_KEY)
+    # A year without a candidate has no answer, so its probes are left out.
+    pending = (probes.join(F.broadcast(cands.select("year").distinct()), "year", "left_semi")
+               .repartition(*PROBE_KEY))
     if checkpoint_rounds:
         pending = cut_lineage(pending)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
@@ -133,6 +136,10 @@ def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
         decided = best.where(F.col("distance_deg") < F.lit(size))
         found.append(decided)
         pending = pending.join(decided.select(*PROBE_KEY), PROBE_KEY, "left_anti")
+        if checkpoint_rounds:
+            pending = cut_lineage(pending)
+            if pending.isEmpty():
+                return reduce(DataFrame.unionByName, found)
     # What no grid decided: compare with every candidate of the year.  Only
     # probes in years with very few stations get here.
     rest = (pending.join(F.broadcast(stations) if small else stations, "year")
@@ -140,10 +147,7 @@ def nearest_station_probes(probes: DataFrame, candidates: DataFrame,
                     _distance(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
                     .alias("distance_deg")))
     found.append(_best(rest))
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, found)
 
 
 def nearest_station(waypoint_years: DataFrame, candidates: DataFrame,

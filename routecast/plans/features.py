@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions.features import (
     band_midpoint, calendar_features, is_plausible, split_label, temperature_class)
-from routecast.plans.common import inputs
+from routecast.plans.common import by_partition_files, inputs, write_table
 from routecast.plans.sql_parts import READINGS, with_parts
 from routecast.session import new_output_dir
 from routecast.sources.libsvm import libsvm_scan, libsvm_text, read_libsvm, write_libsvm
@@ -140,15 +140,18 @@ FROM ex WHERE year IS NOT NULL GROUP BY usaf, wban, year, label"""
 
 
 def run_training_examples_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write LibSVM text per station-year and return the lines written."""
+    """Write LibSVM text per station-year and return the lines written.
+
+    LibSVM text has no room for a line's key.  The keyed lines are kept as a
+    table first; the text files are written from it, and it is returned.
+    """
     (lines,) = inputs(spark, base_dir, "obs_lines")
     out = (training_examples(lines)
            .select("file_path", *SY, "line_no", "label",
                    libsvm_text(F.col("label"), F.col("features"), integer_label=True).alias("line")))
+    out = write_table(out, "training_examples_keyed")
     path = new_output_dir(spark, "training_examples")
-    # Each task writes its own files into the folder of every station-year it
-    # holds, so a busy station-year is spread over many tasks and files.
-    (out.sortWithinPartitions(*SY, "line_no")
+    (by_partition_files(out, SY).sortWithinPartitions(*SY, "line_no")
      .select(*SY, F.col("line").alias("value"))
      .write.mode("overwrite").partitionBy(*SY).text(path))
     return out.select("file_path", "line_no", "label", "line")

@@ -64,35 +64,41 @@ def station_matches(waypoints: DataFrame, catalog: DataFrame, listing: DataFrame
     return nearest_station(years, candidates, checkpoint_rounds=checkpoint_rounds)
 
 
+def matched_waypoints(src: RouteInputs, eta_mode: str = FORWARD, checkpoint_rounds: bool = True,
+                      candidates: DataFrame | None = None) -> dict:
+    """The waypoints with their ETAs and station matches; no reading is touched.
+
+    Both are read several times by what follows, so each is kept once.
+    """
+    waypoints = waypoints_with_eta(src.requests, eta_mode)
+    if checkpoint_rounds:
+        waypoints = cut_lineage(waypoints)
+    matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds, candidates)
+    if checkpoint_rounds:
+        matches = cut_lineage(matches)
+    return {"waypoints": waypoints, "matches": matches}
+
+
 def forecast_frames(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,
                     resolution_s: int = 3600, checkpoint_rounds: bool = True,
                     candidates: DataFrame | None = None,
                     bins: DataFrame | None = None) -> dict:
     """The forecast and its intermediate frames: waypoints, matches, nearest, forecast.
 
-    Waypoints are read four times (look-back years, matches, targets, the
-    final join), so the parsed request bodies are materialised once, and so
-    are the station matches.
     ``candidates`` (from ``station_candidates``) and ``bins`` (hourly
     reading bins from ``reading_bins`` with the same ``skip_missing``) may be
     built beforehand, as a stream does once for all its micro-batches.
     Copies of an archive line fall together in the per-minute summary, so
     the readings are not de-duplicated separately.
     """
-    waypoints = waypoints_with_eta(src.requests, eta_mode)
-    if checkpoint_rounds:
-        waypoints = cut_lineage(waypoints)
-    matches = station_matches(waypoints, src.catalog, src.listing, checkpoint_rounds, candidates)
-    if checkpoint_rounds:
-        # Read by the as-of join four times and by the model jobs: keep the
-        # union of the search rounds once instead of re-running its anti-joins.
-        matches = cut_lineage(matches)
+    frames = matched_waypoints(src, eta_mode, checkpoint_rounds, candidates)
+    waypoints, matches = frames["waypoints"], frames["matches"]
     targets = matches.join(waypoints.select("request_id", "idx", "eta"), ["request_id", "idx"])
     obs = None if bins is not None else readings(src.lines, distinct=False)
     nearest = nearest_observation(targets, obs, resolution_s, skip_missing, bins=bins)
     forecast = (waypoints.join(nearest, ["request_id", "idx"], "left")
                 .select(*FORECAST_COLUMNS))
-    return {"waypoints": waypoints, "matches": matches, "nearest": nearest, "forecast": forecast}
+    return {**frames, "nearest": nearest, "forecast": forecast}
 
 
 def route_forecast(src: RouteInputs, eta_mode: str = FORWARD, skip_missing: bool = True,

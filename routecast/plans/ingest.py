@@ -37,8 +37,6 @@ def observation_ingest(lines: DataFrame, table_path: str, quarantine_path: str)
 def run_observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = inputs(spark, base_dir, "obs_lines")
     table = new_output_dir(spark, "observations")
-    observation_ingest(lines, table, table + "-quarantine")
-    # A second run over the same input replaces the partitions it wrote.
     return observation_ingest(lines, table, table + "-quarantine")
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from routecast.plans.audits import catalog_duplicate_stations
-from routecast.plans.upserts import merge_observations, merge_stations
+from routecast.plans.ingest import observation_ingest
+from routecast.plans.upserts import median_instant, merge_observations, merge_stations
 from routecast.sources.libsvm import parse_libsvm
 from routecast.sources.observations import observation_timestamps
 from routecast.streaming.requests import REQUEST_SCHEMA, schedule_batch
@@ -76,3 +77,21 @@ def test_every_libsvm_feature_is_read(spark):
     line = F.concat(F.lit("3 "), F.repeat(F.lit("9:1 "), (1 << 20) + 5), F.lit("2:7.5"))
     label, features = parse_libsvm(line)
     assert spark.range(1).select(features).first()[0] == [0.0, 7.5, 0.0, 0.0, 0.0]
+
+
+def test_ingesting_the_same_lines_again_leaves_one_copy(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [("2023/000001-99999-2023.gz", n, _line(), dt.datetime(2024, 1, 1)) for n in (1, 2)],
+        "file_path string, line_no long, line string, ingested_at timestamp")
+    for _ in range(2):
+        got = observation_ingest(lines, str(tmp_path / "table"), str(tmp_path / "rejected"))
+    assert sorted(r.line_no for r in got.collect()) == [1, 2]
+
+
+def test_median_instant_is_exact(spark):
+    at = lambda *seconds: spark.createDataFrame(
+        [(None if s is None else dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s),) for s in seconds], "t timestamp")
+    for seconds, median in (((5, 1, 9000), 5), ((1, 3, 9000, None, 4001), 2002), ((7, 7, 7, 9), 7), ((2, 4), 3)):
+        rows = at(*seconds)
+        assert rows.select(median_instant(rows, "t")).first()[0] == dt.datetime(2024, 1, 1) + dt.timedelta(seconds=median)
+    assert at(None).select(median_instant(at(None), "t")).first()[0] is None
