@@ -10,6 +10,9 @@ A subset should hold about one of a text's words, so subsets come in sizes that
 halve from level to level, and a fingerprint gives the two levels that suit the
 number of its words.  Texts without a lexicon word are told apart by a hash of
 all their words.
+
+Document frequencies count equal texts once, so that a text's copies cannot push
+its words out of the band.
 """
 
 from __future__ import annotations
@@ -22,20 +25,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.textbytes import Words, mix, sequence_hashes, text_runs
+from routecast.session import cut_lineage
 
-#: The band: part of all documents in which a lexicon word occurs.  The lower
+#: The band: part of all distinct texts in which a lexicon word occurs.  The lower
 #: end bounds the lexicon: it has at most (words per document) / LEAST_SHARE words.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 SUBSETS = 32
+#: Most bits of the filter that finds repeated texts, which has 16 for each of them up to that.
+MOST_FILTER_BITS = 1 << 27
+
+
+def _repeated_texts(hashes: DataFrame, repeated: int) -> np.ndarray:
+    """A bitmap of the hashes in ``hashes`` (hash, copies) with more than one copy.
+
+    A hash has the bit that its lowest bits name, so others may share it.
+    """
+    bits = min(MOST_FILTER_BITS, 1 << max(15, (16 * repeated).bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
+    rows = (hashes.where("copies > 1").groupBy((F.bitmap_bucket_number(place) - 1).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")).collect())
+    bitmap = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bitmap[row.bucket] = np.frombuffer(row.bitmap, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _maybe_repeated(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    place = hashes & (8 * len(bitmap) - 1)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def build_lexicon(docs: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE,
                   parts: int | None = None) -> np.ndarray:
     """Sorted hashes of the words of ``docs`` (text) that lie in the band.
 
-    Counts cover all documents.  They move as packed arrays, one for each task
-    and part of the vocabulary; only the words in the band reach the driver.
-    Null and empty texts count as documents; without words the lexicon is empty.
+    Counts cover all distinct texts.  They move as packed arrays, one for each
+    task and part of the vocabulary; only the words in the band reach the driver.
+    Texts that may occur again are gathered to be counted once; the others are
+    counted where they lie.  Null and empty texts count as one text; without
+    words the lexicon is empty.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -58,16 +87,29 @@ def build_lexicon(docs: DataFrame, least_share: float = LEAST_SHARE, most_share:
             yield pa.record_batch([pa.array(np.arange(parts)), pack(words), pack(counts.astype(np.uint32))],
                                   names=["part", "words", "counts"])
 
-    texts = docs.count()
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    hashes = cut_lineage(texts.groupBy("hash").agg(F.count("*").alias("copies")))
+    distinct, repeated = hashes.agg(F.count("*"), F.count_if(F.col("copies") > 1)).first()
+    bitmap = _repeated_texts(hashes, repeated)
+
+    def those(again: bool):
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select([0]).filter(pa.array(_maybe_repeated(batch.column(1).to_numpy(), bitmap) == again))
+
+        return choose
 
     def keep(table: pa.Table) -> pa.Table:
         words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()])
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
         words, which = np.unique(words, return_inverse=True)
         total = np.bincount(which, counts, len(words))
-        return pa.table({"word": words[(total >= max(2, least_share * texts)) & (total <= most_share * texts)].view(np.int64)})
+        return pa.table({"word": words[(total >= max(2, least_share * distinct)) & (total <= most_share * distinct)].view(np.int64)})
 
-    rows = docs.select("text").mapInArrow(count, "part long, words binary, counts binary")
+    packed = "part long, words binary, counts binary"
+    once = texts.mapInArrow(lambda batches: count(those(False)(batches)), packed)
+    again = texts.mapInArrow(those(True), "text string").distinct().mapInArrow(count, packed)
+    rows = once.unionByName(again)
     band = rows.groupBy("part").applyInArrow(keep, "word long").toPandas()["word"]
     return np.sort(band.to_numpy(np.int64).view(np.uint64))
 
