@@ -17,6 +17,9 @@ from routecast.llm.secret_spans import redact_secrets
 from routecast.llm.tables import read_table
 from routecast.session import new_output_dir
 
+#: Documents that share this part of their distinct shingles are near copies.
+LEAST_COPY_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from those with labels."""
@@ -25,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, LEAST_COPY_PERCENT)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

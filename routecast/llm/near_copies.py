@@ -13,8 +13,8 @@ as the sets do, and sketches of parts merge by taking the larger register.
 4. Members that their bucket's first class did not link are compared with the
    bucket's other members as well, in blocks, by their sketches.
 
-Two sets at the threshold of 0.85 miss all bands with a probability below
-1e-6; larger similarities far more rarely.
+Bands are as wide as the threshold allows: two sets at it miss all bands with a
+probability below 1e-6, larger similarities far more rarely.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ from routecast.session import cut_lineage
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
-BANDS, BAND_ROWS = 24, 5
-REGISTERS = BANDS * BAND_ROWS
+REGISTERS = 120
+#: Most probability that two sets at the threshold share no band.
+MOST_MISSED = 1e-6
 BASE, RATE = 1.02, 20.0
 #: A pair is given up if the threshold is this much less likely than the best estimate (as a log).
 LOG_LIKELIHOOD_GAP = 10.0
@@ -106,16 +107,27 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.int16).reshape(-1, REGISTERS)
 
 
-def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        registers = _registers(batch.column(1)).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
-        bucket = np.zeros(registers.shape[:2], np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-        for i in range(BAND_ROWS):
-            bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
-        nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
-        yield pa.record_batch([pa.array(bucket.reshape(-1).view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
+def band_width(least: float) -> int:
+    """Registers of a band: the most with which sets of similarity ``least`` are hardly ever missed."""
+    return max(width for width in (1, 2, 3, 4, 5, 6, 8, 10)
+               if width == 1 or (1 - least**width) ** (REGISTERS // width) < MOST_MISSED)
+
+
+def _band_rows(width: int):
+    bands = REGISTERS // width
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            registers = _registers(batch.column(1)).astype(np.uint64).reshape(-1, bands, width)
+            bucket = np.zeros(registers.shape[:2], np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
+            for i in range(width):
+                bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
+            nodes = np.repeat(batch.column(0).to_numpy(), bands)
+            yield pa.record_batch([pa.array(bucket.reshape(-1).view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
+
+    return cut
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +235,7 @@ def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Da
     least = least_percent / 100
     corpus = _Corpus(docs.selectExpr("cast(doc_id as long) doc_id", "text"), least_percent)
     classes = corpus.classes
-    bands = classes.select("node", "sketch").mapInArrow(_band_rows, "bucket long, node long")
+    bands = classes.select("node", "sketch").mapInArrow(_band_rows(band_width(least)), "bucket long, node long")
     hubs = bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = cut_lineage(bands.join(hubs, "bucket").where("node <> hub"))
 
