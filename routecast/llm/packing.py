@@ -5,9 +5,11 @@ fills it best.  The reachable fill levels are the bits of one integer, so a
 piece is added to the subset-sum with one shift; walking back through the
 kept integers names the pieces, which are then removed.
 
-Each task packs the pieces of its own partition, in groups of bounded size.
-Pieces never move between tasks, so nothing is shuffled, a lost task is simply
-run again, and the price is at most a few sequences with free room per group.
+Texts are encoded where they lie.  The lengths of their pieces are then spread by
+a hash over groups whose number follows that of the pieces, and each group is
+packed by one task.  So every group has pieces of all lengths, however the texts
+were stored, and the price is a few sequences with free room per group.  Only
+these narrow rows are shuffled, never texts or ids.
 """
 
 from __future__ import annotations
@@ -25,21 +27,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routecast.llm.tables import read_table
 from routecast.llm.textbytes import IS_SPACE, gather_spans, span_hashes, text_runs
+from routecast.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-#: Pieces that wait in a task's memory at most before they are packed.
-GROUP_PIECES = 200_000
+#: Pieces that are packed together, about.
+GROUP_PIECES = 25_000
 #: Texts are encoded in runs of about this many bytes.
 ENCODED_RUN_BYTES = 1 << 21
 
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
-          "sequence_id long, offset long")
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -207,26 +210,10 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[pa.Array], I
     are packed as often as they occur; a null doc_id is kept.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(), np.array([END_OF_DOCUMENT], "<u4")
-        sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
-        columns: list[list] = [[] for _ in range(5)]
-        ids, pieces, starts, lengths, sums = columns
-
-        def packed() -> pa.RecordBatch:
-            nonlocal sequence
-            bins, places = pack_lengths(np.array(lengths, np.int64), room)
-            batch = pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(bins + sequence), pa.array(places)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
-            sequence += int(bins.max()) + 1
-            for column in columns:
-                column.clear()
-            return batch
-
         for batch in batches:
+            ids, pieces, starts, lengths, sums = columns = [[] for _ in range(5)]
             for doc_id, text_ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 tokens = np.concatenate([text_ids, end], dtype="<u4")
                 total = len(tokens)
@@ -237,12 +224,23 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[pa.Array], I
                     starts.append(start)
                     lengths.append(stop - start)
                     sums.append(zlib.crc32(tokens[start:stop]))
-                if len(ids) >= GROUP_PIECES:
-                    yield packed()
-        if ids:
-            yield packed()
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            yield pa.record_batch([pa.array(*x) for x in zip(columns, kinds)],
+                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, SCHEMA)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            # In a fixed order, so that equal documents give equal sequences.
+            group = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")])
+            bins, places = pack_lengths(group["length"].to_numpy(), room)
+            first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
+            packed = group.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(places))
+            yield from packed.to_batches()
+
+    pieces = cut_lineage(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, PIECE_SCHEMA))
+    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    return pieces.repartition(groups, "doc_id", "piece", "ids_crc32").mapInArrow(pack, SCHEMA)
 
 
 def byte_level_encoder(tokenizer_dir: str | None = None) -> Callable[[], Callable[[pa.Array], Iterator[np.ndarray]]]:
