@@ -4,7 +4,8 @@ Words repeat and share beginnings.  The distinct words of a batch form a trie,
 built one depth at a time: all words' prefixes of d bytes are its nodes at
 depth d.  The best score of a prefix extends that of a shorter one by a piece
 of the vocabulary, so each prefix is scored once, however many words share it,
-and a word's token count is read off its last node.
+and a word's token count is read off its last node.  Long words, such as text
+without spaces or encoded data, share little and are scored one by one.
 
 Texts never leave their partition, so nothing is shuffled.
 """
@@ -26,8 +27,10 @@ from routecast.llm.textbytes import Words, gather_spans, span_hashes, text_runs
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 
-#: A longer word is counted in parts of this many bytes.
+#: Words with more bytes are scored one by one.
 WORD_BYTES = 256
+#: Bytes of such a word whose pieces are looked up at once.
+BLOCK_BYTES = 1 << 16
 #: Words are gathered over runs of about this many bytes of text.
 COUNTED_RUN_BYTES = 1 << 21
 
@@ -106,6 +109,39 @@ def count_words(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     return counts, scores
 
 
+def count_long_word(word: np.ndarray, vocabulary: UnigramVocabulary,
+                    block_bytes: int = BLOCK_BYTES) -> tuple[int, float]:
+    """Token count and score of the best split of one word, given as bytes.
+
+    The word is read in blocks.  The last scores of a block, as many as the
+    longest piece has bytes, are carried into the next, so pieces may span both.
+    """
+    reach = max(vocabulary.by_length)
+    best, tokens = [0.0], [0]
+    for begin in range(0, len(word), block_bytes):
+        before = len(best) - 1
+        data = word[begin - before:begin + block_bytes]
+        found = []
+        for size in sorted({1, *vocabulary.by_length}):
+            end = np.arange(max(before + 1, size), len(data) + 1)
+            score = (vocabulary.scores(span_hashes(data, end - size, end), size)
+                     if size in vocabulary.by_length else np.full(len(end), -np.inf))
+            if size == 1:
+                score = np.maximum(score, vocabulary.byte_score)
+            known = score > -np.inf
+            found.append((end[known], np.full(int(known.sum()), size), score[known]))
+        ends, sizes, scores = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(ends, kind="stable")
+        best += [-np.inf] * (len(data) - before)
+        tokens += [0] * (len(data) - before)
+        for end, size, score in zip(ends[order].tolist(), sizes[order].tolist(), scores[order].tolist()):
+            total = best[end - size] + score
+            if total > best[end]:
+                best[end], tokens[end] = total, tokens[end - size] + 1
+        best, tokens = best[-reach:], tokens[-reach:]
+    return tokens[-1], best[-1]
+
+
 def _extended(parent: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """A key for the child of each parent node by one more byte."""
     return parent * 256 + byte
@@ -145,7 +181,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
 
 def _count_distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray,
                     vocabulary: UnigramVocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and scores of words, each with a space before it, in parts if long."""
+    """Counts and scores of words, each with a space before it."""
     length = end - start + 1
     text = np.full(int(length.sum()), 0x20, np.uint8)
     after = np.cumsum(length)
@@ -153,12 +189,12 @@ def _count_distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     inside = np.ones(len(text), bool)
     inside[before] = False
     text[inside] = gather_spans(data, start, length - 1)
-    parts = -(-length // WORD_BYTES)
-    owner = np.repeat(np.arange(len(start)), parts)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = before[owner] + number * WORD_BYTES
-    counts, scores = count_words(text, begin, np.minimum(begin + WORD_BYTES, after[owner]), vocabulary)
-    return (np.bincount(owner, counts, len(start)).astype(np.int64), np.bincount(owner, scores, len(start)))
+    counts, scores = np.zeros(len(start), np.int64), np.zeros(len(start))
+    short = length <= WORD_BYTES
+    counts[short], scores[short] = count_words(text, before[short], after[short], vocabulary)
+    for word in np.flatnonzero(~short):
+        counts[word], scores[word] = count_long_word(text[before[word]:after[word]], vocabulary)
+    return counts, scores
 
 
 def run_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
