@@ -6,8 +6,10 @@ and low in menus.  It is smoothed with a Gaussian over neighbouring lines, so
 that a short paragraph between long ones counts with them, and split into two
 clusters.  A region (an article, a section, a list ...) belongs to the main
 text if most of its text lies in lines of the higher cluster; its lines are
-then kept whole.  What an article holds is one region with it.  What a page marks as something else, such as navigation,
-forms, adverts or reader comments, never takes part.
+then kept whole.  What an article holds is one region with it.  What a page marks
+as something else, such as navigation, forms, adverts or reader comments, never
+takes part.  Such a mark does not count on what holds the page's main element or,
+if no article stands elsewhere, an article.
 
 Pages are handled row by row within their partition; nothing is shuffled.
 """
@@ -40,21 +42,47 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 LEFT_OUT = frozenset("head title nav footer aside form button select textarea script style noscript template iframe "
                      "object svg canvas menu dialog".split())
 REGIONS = frozenset("article main section div td body ul ol dl table header blockquote".split())
-#: Words in class, id and role that mark something other than the article.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|"
-    r"header|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|search|"
-    r"share|sharing|sidebar|signup|site-?header|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|"
-    r"discussion|alert|modal|overlay|pagination|pager)(?=$|[\s_-])", re.I)
-ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main)(?=$|[\s_-])", re.I)
+#: Class names, ids and roles that mark something other than the article.
+MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
+                  "commentlist consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter "
+                  "notice notices popup promo promos promotion related replies respond search share sharing sidebar signup "
+                  "siteheader social sponsor sponsored sponsors subscribe toolbar widget complementary contentinfo "
+                  "discussion alert modal overlay pagination pager".split())
+#: Words that leave a mark's meaning as it is when they are joined to it, as in comment-list.
+BESIDE_MARKS = frozenset("area bar block box buttons container form icons items links list main posts primary secondary "
+                         "section site slot top bottom unit wrap wrapper".split())
+
+
+def is_marked(names: str, within_article: bool) -> bool:
+    """Whether one of the names, separated by white space, marks something other than the article.
+
+    A name counts as a whole: ``has-sidebar`` and ``entry-header`` are no marks.
+    An article may have a header of its own.
+    """
+    for name in names.lower().split():
+        words = set(re.split("[_-]+", name)) - {""}
+        marks = words & MARKS
+        if marks and words <= MARKS | BESIDE_MARKS and not (within_article and words == {"header"}):
+            return True
+    return False
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, region and whether it may be main text."""
+    """Collects the lines of a page that may be main text: text, number of tags and region.
+
+    Elements are numbered in order.  Marks and forms do not count for those in ``spared``.
+    """
 
-    def __init__(self):
+    def __init__(self, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, left out, region
+        self.spared = spared
+        self.elements = 0
+        self.open: list[tuple[str, bool, int, int]] = []  # element, left out, region, number
+        self.article_found = False
+        #: The elements around the main elements and articles that were left out.
+        self.around: dict[str, set[int]] = {"main": set(), "article": set()}
+        #: Of those around articles, the outermost that are left out.
+        self.outermost: set[int] = set()
         self.lines: list[tuple[str, int, int]] = []
         self.in_article: set[int] = set()
         self.parts: list[str] = []
@@ -79,19 +107,26 @@ class PageLines(HTMLParser):
                 self.close_to("p")
             elif tag == "li":
                 self.close_to("li", "ul", "ol")
-        left_out, region = self.open[-1][1:] if self.open else (False, 0)
+        self.elements += 1
+        left_out, region = self.open[-1][1:3] if self.open else (False, 0)
         within = region in self.in_article
         if not left_out:
             names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            left_out = (tag in LEFT_OUT or tag == "header" and not within
-                        or bool(names) and tag not in ("body", "html", "article", "main")
-                        and bool(MARKED.search(names)) and not ARTICLE.fullmatch(names))
+            marked = (tag == "form" or tag not in ("body", "html", "article", "main") and is_marked(names, within))
+            left_out = (tag in LEFT_OUT - {"form"} or tag == "header" and not within
+                        or marked and self.elements not in self.spared)
+        if tag in self.around:
+            if left_out:
+                self.around[tag].update(number for *_, number in self.open)
+                self.outermost.add(next(number for _, out, _, number in self.open if out))
+            else:
+                self.article_found = True
         if tag in REGIONS and not within:
             self.regions += 1
             region = self.regions
             if tag in ("article", "main"):
                 self.in_article.add(region)
-        self.open.append((tag, left_out, region))
+        self.open.append((tag, left_out, region, self.elements))
 
     def close_to(self, tag: str, *bounds: str) -> None:
         """Close the innermost open ``tag``, unless a region or one of ``bounds`` was opened within it."""
@@ -122,6 +157,32 @@ class PageLines(HTMLParser):
         self.end_line()
 
 
+def read_page(html: str) -> PageLines:
+    """The lines of a page, with those of marked elements that hold its article.
+
+    Articles within marked elements are often comments or teasers, so these
+    are opened only as far as is needed to find one.
+    """
+
+    def read() -> PageLines:
+        page = PageLines(frozenset(spared))
+        page.feed(html)
+        page.close()
+        return page
+
+    spared: set[int] = set()
+    page = read()
+    if page.around["main"]:
+        spared |= page.around["main"]
+        page = read()
+    for whole in (False, True):
+        more = page.around["article"] if whole else page.outermost
+        if more and not (page.article_found and page.lines):
+            spared |= more
+            page = read()
+    return page
+
+
 def high_cluster(values: np.ndarray) -> np.ndarray:
     """Which values belong to the higher of two clusters (two-means on a line).
 
@@ -141,9 +202,7 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's main text, joined by one space."""
-    page = PageLines()
-    page.feed(html)
-    page.close()
+    page = read_page(html)
     if not page.lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in page.lines], float)
