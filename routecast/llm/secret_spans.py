@@ -1,9 +1,10 @@
 """Credentials in texts, told apart by how widely each one is copied.
 
 Patterns give candidate spans.  Over the whole corpus, each candidate's hash is
-counted by distinct owners and documents: a value that many owners share is an
-example from a manual; one that a single owner holds looks live.  Everything is
-a DataFrame expression; only hashes and positions are shuffled, never texts.
+counted by distinct owners and documents: a value that many owners share, or that
+stands in many documents of a few, is an example from a manual; one that a single
+owner holds in some documents looks live.  Everything is a DataFrame expression;
+only hashes, ids and positions are shuffled, never texts.
 
 Spark's functions return matches without their places.  The pieces between the
 matches give them: a match starts after all pieces and matches before it.
@@ -30,8 +31,8 @@ PATTERNS = [
      r"gh[pousr]_|xox[abprs]-|sk_live_|AIza|eyJ|-----BEGIN "),
 ]
 BASE_KINDS = ("assign", "access", "hex")
-#: A value held by this many owners or more is a copied example.
-EXAMPLE_OWNERS = 3
+#: A value held by this many owners or more, or in this many documents, is a copied example.
+EXAMPLE_OWNERS, EXAMPLE_DOCUMENTS = 3, 10
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,hash:string>"
 
@@ -69,14 +70,15 @@ def _count_of(kind: str) -> Column:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Owners and documents of every candidate in ``found`` (owner, spans), by hash.
+    """Owners and documents of every candidate in ``found`` (doc_id, owner, spans), by hash, and whether it is an example.
 
-    Counting by value and owner first keeps a value that fills the corpus from
-    gathering in one task.
+    Rows that repeat an owner's document count once.  Counting by value and
+    owner first keeps a value that fills the corpus from gathering in one task.
     """
-    values = found.select("owner", F.explode(F.array_distinct(F.transform("spans", lambda s: s["hash"]))).alias("hash"))
+    values = found.select("doc_id", "owner", F.explode(F.transform("spans", lambda s: s["hash"])).alias("hash")).distinct()
     return (values.groupBy("hash", "owner").agg(F.count("*").alias("documents"))
-            .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents")))
+            .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
+            .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("documents") >= EXAMPLE_DOCUMENTS)))
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
@@ -92,8 +94,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
                                     F.col(owner).alias("owner"), secret_spans(F.col("text")).alias("spans")))
     each = found.select("row", F.explode("spans").alias("span")).select("row", F.col("span.hash").alias("hash"))
     verdict = (each.join(ownership(found), "hash").groupBy("row")
-               .agg(F.count_if(F.col("owners") < EXAMPLE_OWNERS).alias("n_live"),
-                    F.count_if(F.col("owners") >= EXAMPLE_OWNERS).alias("n_examples"), F.max("owners").alias("most_owners")))
+               .agg(F.count_if(~F.col("example")).alias("n_live"),
+                    F.count_if("example").alias("n_examples"), F.max("owners").alias("most_owners")))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     counts = [_count_of(kind).alias(f"n_{kind}") for kind, *_ in PATTERNS]
     zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
@@ -109,7 +111,7 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[secret]
     """
     spans = secret_spans(F.col("text"))
     found = cut_lineage(docs.select("doc_id", F.col(owner).alias("owner"), spans.alias("spans")).where("size(spans) > 0"))
-    live = ownership(found).where(F.col("owners") < EXAMPLE_OWNERS).select("hash")
+    live = ownership(found).where("not example").select("hash")
     wanted = (found.select("doc_id", F.explode("spans").alias("span")).select("doc_id", F.col("span.hash").alias("hash"))
               .join(live, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("hash").alias("__live"))
               .withColumnRenamed("doc_id", "__id"))
