@@ -7,9 +7,9 @@ takes its share of all grams.
 
 One edit spoils only the grams that cover its place.  The most that one edit can
 spoil is worked out for each word, and one more than that, the rarest, are its keys:
-two words within one edit have one of them in common.  They also share their first
-two letters or their last two, which splits the lists of common grams.  Words that
-meet are compared letter by letter.
+two words within one edit have one of them in common.  They also share the first
+half of the shorter one or its last half, which splits the lists of common grams.
+Words that meet are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.tables import read_table
-from routecast.session import cut_lineage
+from routecast.session import cut_lineage, new_output_dir
 
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A word's form occurs at least this many times as often.
@@ -112,6 +112,14 @@ def key_grams(word: str, frequent: dict[str, int]) -> list[str]:
     return sorted(set(grams), key=lambda gram: (frequent.get(gram, 0), gram))[:spoiled + 1]
 
 
+def _letter_bits(word: str) -> int:
+    """One bit for each letter that the word holds; some letters share a bit."""
+    bits = 0
+    for letter in word:
+        bits |= 1 << ord(letter) % 63
+    return bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` (word, n) that differ by exactly one letter, each once (a, b, n_a, n_b).
 
@@ -124,16 +132,23 @@ def near_words(words: DataFrame) -> DataFrame:
             own = [key_grams(word, frequent) for word in batch.column(0).to_pylist()]
             at = pa.array([i for i, grams in enumerate(own) for _ in grams], pa.int64())
             rows = batch.take(at)
-            yield pa.record_batch([*rows.columns, pa.array([gram for grams in own for gram in grams], pa.string())],
-                                  names=["word", "n", "gram"])
-
-    edges = F.array(F.concat(F.lit(BEGIN), F.substring("word", 1, 2)), F.concat(F.substring("word", -2, 2), F.lit(END)))
-    index = words.select("word", "n").mapInArrow(keys, "word string, n long, gram string").withColumn("edge", F.explode(edges))
-    index = cut_lineage(index)
-    a, b = (index.select("gram", "edge", F.col("word").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    near = ((F.col("a") < F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1)
+            letters = pa.array([_letter_bits(word) for word in batch.column(0).to_pylist()], pa.int64()).take(at)
+            yield pa.record_batch([*rows.columns, letters, pa.array([gram for grams in own for gram in grams], pa.string())],
+                                  names=["word", "n", "letters", "gram"])
+
+    # A word is the shorter one of a pair or as long, or it is the longer one.
+    halves = F.flatten(F.transform(F.array(F.length("word"), F.length("word") - 1), lambda shorter: F.array(
+        F.xxhash64("gram", shorter, F.lit(BEGIN), F.substring("word", F.lit(1), F.ceil(shorter / 2).cast("int"))),
+        F.xxhash64("gram", shorter, F.lit(END), F.right("word", F.floor(shorter / 2))))))
+    path = new_output_dir(words.sparkSession, "grams")
+    (words.select("word", "n").mapInArrow(keys, "word string, n long, letters long, gram string")
+     .select("word", "n", "letters", F.explode(halves).alias("key")).write.parquet(path))
+    index = words.sparkSession.read.parquet(path)
+    a, b = (index.select("key", F.col("word").alias(x), F.col("n").alias(f"n_{x}"), F.col("letters").alias(f"of_{x}")) for x in "ab")
+    # One edit takes away one letter and brings one at most, which is told at once.
+    near = ((F.bit_count(F.col("of_a").bitwiseXOR(F.col("of_b"))) <= 2) & (F.col("a") < F.col("b"))
             & (F.levenshtein("a", "b", 1) == 1))
-    return a.join(b, ["gram", "edge"]).where(near).select("a", "b", "n_a", "n_b").distinct()
+    return a.join(b, "key").where(near).select("a", "b", "n_a", "n_b").distinct()
 
 
 def group_variants(words: DataFrame, form_factor: float = FORM_FACTOR) -> DataFrame:
