@@ -7,9 +7,9 @@ takes its share of all grams.
 
 One edit spoils only the grams that cover its place.  The most that one edit can
 spoil is worked out for each word, and one more than that, the rarest, are its keys:
-two words within one edit have one of them in common.  They also share the first
-half of the shorter one or its last half, which splits the lists of common grams.
-Words that meet are compared letter by letter.
+two words within one edit have one of them in common.  One edit also leaves two
+thirds of a word as they are, which splits the lists of common grams.  Words that
+meet are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.tables import read_table
@@ -137,16 +137,23 @@ def near_words(words: DataFrame) -> DataFrame:
                                   names=["word", "n", "letters", "gram"])
 
     # A word is the shorter one of a pair or as long, or it is the longer one.
-    halves = F.flatten(F.transform(F.array(F.length("word"), F.length("word") - 1), lambda shorter: F.array(
-        F.xxhash64("gram", shorter, F.lit(BEGIN), F.substring("word", F.lit(1), F.ceil(shorter / 2).cast("int"))),
-        F.xxhash64("gram", shorter, F.lit(END), F.right("word", F.floor(shorter / 2))))))
+    def thirds(shorter: Column) -> Column:
+        first, second = F.ceil(shorter / 3).cast("int"), F.ceil(shorter * 2 / 3).cast("int")
+        begin = lambda n: F.substring("word", F.lit(1), n)
+        kept = [begin(second), F.right("word", shorter - first), F.concat(begin(first), F.lit(END), F.right("word", shorter - second))]
+        return F.array(*[F.struct(F.xxhash64("gram", shorter, F.lit(i), part).alias("key"), (shorter == F.length("word")).alias("own"))
+                         for i, part in enumerate(kept)])
+
+    rows = F.inline(F.flatten(F.transform(F.array(F.length("word"), F.length("word") - 1), thirds)))
     path = new_output_dir(words.sparkSession, "grams")
     (words.select("word", "n").mapInArrow(keys, "word string, n long, letters long, gram string")
-     .select("word", "n", "letters", F.explode(halves).alias("key")).write.parquet(path))
+     .select("word", "n", "letters", rows).write.parquet(path))
     index = words.sparkSession.read.parquet(path)
-    a, b = (index.select("key", F.col("word").alias(x), F.col("n").alias(f"n_{x}"), F.col("letters").alias(f"of_{x}")) for x in "ab")
+    a, b = (side.select("key", F.col("word").alias(x), F.col("n").alias(f"n_{x}"), F.col("letters").alias(f"of_{x}"))
+            for x, side in (("a", index.where("own")), ("b", index)))
     # One edit takes away one letter and brings one at most, which is told at once.
-    near = ((F.bit_count(F.col("of_a").bitwiseXOR(F.col("of_b"))) <= 2) & (F.col("a") < F.col("b"))
+    near = ((F.bit_count(F.col("of_a").bitwiseXOR(F.col("of_b"))) <= 2)
+            & ((F.length("a") < F.length("b")) | (F.col("a") < F.col("b")))
             & (F.levenshtein("a", "b", 1) == 1))
     return a.join(b, "key").where(near).select("a", "b", "n_a", "n_b").distinct()
 
