@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.session import cut_lineage
+from routecast.llm.tables import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest path.  Links and
     labels stay distributed and are kept in the shared folder after each round.
     """
-    links = cut_lineage(links.select("a", "b").where("a <> b").distinct())
+    links = saved(links.select("a", "b").where("a <> b").distinct())
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
@@ -25,11 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joined = (both.groupBy("a").agg(F.min(rank("b")).alias("lowest"))
                   .select(F.col("a").alias("node"), F.least(rank("a"), "lowest")["to"].alias("to")))
-        joined = cut_lineage(joined)
+        joined = saved(joined)
         to_a, to_b = joined.toDF("a", "to_a"), joined.toDF("b", "to_b")
-        links = cut_lineage(links.join(to_a, "a").join(to_b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        links = saved(links.join(to_a, "a").join(to_b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
                             .where("a <> b").distinct())
-        labels = cut_lineage(labels.join(joined.toDF("root", "to"), "root", "left")
+        labels = saved(labels.join(joined.toDF("root", "to"), "root", "left")
                              .select("node", F.coalesce("to", "root").alias("root")))
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return labels.join(smallest, "root").select("node", "component")

@@ -5,13 +5,16 @@ of exponentially spaced, truncated minima: two registers agree about as often
 as the sets do, and sketches of parts merge by taking the larger register.
 
 1. Equal sets are one class, whatever the number of copies.
-2. Registers are cut into bands; classes that agree on a band share a bucket.
-   Every member of a bucket meets the bucket's first class only, so a bucket
-   of n members makes n - 1 pairs.
+2. Registers are cut into bands; classes that agree on a band share a bucket.  All
+   members of a bucket meet the most central of them, its hub, so a bucket of n
+   members makes n - 1 pairs.
 3. A pair stays if its similarity may reach the threshold by the joint
    likelihood of the registers, and becomes a link if the full sets confirm it.
-4. Members that their bucket's first class did not link are compared with the
-   bucket's other members as well, in blocks, by their sketches.
+4. As long as many members of a bucket lie outside its largest component, another
+   hub is tried.
+5. The rest are compared by sketch with all members of other components.  Each
+   proposes its few best partners; links join components, so the next turn has fewer
+   to compare, and may propose more.  The search ends when no plausible pair is left.
 
 Bands are as wide as the threshold allows: two sets at it miss all bands with a
 probability below 1e-6, larger similarities far more rarely.
@@ -27,9 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
-from routecast.llm.tables import read_table
+from routecast.llm.tables import read_table, saved
 from routecast.llm.textbytes import Words, mix, shingle_sets, text_runs
-from routecast.session import cut_lineage
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
@@ -39,8 +41,14 @@ MOST_MISSED = 1e-6
 BASE, RATE = 1.02, 20.0
 #: A pair is given up if the threshold is this much less likely than the best estimate (as a log).
 LOG_LIKELIHOOD_GAP = 10.0
-#: Members of a bucket that are compared in one task at most.
+#: Members outside a bucket's largest component that are compared together at most.
 BLOCK_MEMBERS = 1000
+#: Members of a bucket that these are compared with in one task at most.
+CHUNK_MEMBERS = 20_000
+#: Another hub is tried for a bucket with more such members than this, up to so many times.
+CROWD, MOST_HUBS = 50, 2
+#: Partners that a member proposes at first, and how many times more in each further turn.
+PROPOSALS, MORE_PROPOSALS = 4, 16
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 _OFFSETS = np.random.default_rng(12).integers(1, 2**32, REGISTERS, dtype=np.uint32)
@@ -149,34 +157,39 @@ def _plausible(least: float):
     return estimate
 
 
-def _pairs_of_blocks(least: float):
-    """Pairs of members of one bucket of which one at least is not linked to its first class.
+def _best_partners(least: float, proposals: int):
+    """Plausible pairs of the probes of a block with members of other components.
 
-    A table holds many pairs of blocks, each with the members of both.
+    A table holds many blocks with their chunks of members.  Of each probe's partners
+    in a chunk, the ``proposals`` with most equal registers are returned; ``more``
+    tells whether there were others.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("bucket", "ascending"), ("left", "ascending"), ("right", "ascending")])
-        bucket, left, right, node, n, linked, block = (
-            table[name].to_numpy() for name in ("bucket", "left", "right", "node", "n_shingles", "linked", "block"))
+        table = table.sort_by([("bucket", "ascending"), ("block", "ascending"), ("chunk", "ascending")])
+        bucket, block, chunk, node, n, component, probe = (
+            table[name].to_numpy() for name in ("bucket", "block", "chunk", "node", "n_shingles", "component", "probe"))
         registers = _registers(table["sketch"])
-        edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)) + 1
-        found = [np.zeros((0, 6), np.int64)]
+        edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(block) != 0) | (np.diff(chunk) != 0)) + 1
+        found = [np.zeros((0, 3), np.int64)]
         for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(node)]):
-            rows = np.arange(start, end)
-            other = rows[block[start:end] == right[start]]
-            for i in rows[block[start:end] == left[start]]:
-                near = other[~(linked[other] & linked[i]) & ((node[other] > node[i]) | (left[start] != right[start]))]
+            members = np.flatnonzero(~probe[start:end]) + start
+            for i in (np.flatnonzero(probe[start:end]) + start).tolist():
+                near = members[component[members] != component[i]]
                 near = near[np.minimum(n[near], n[i]) >= least * np.maximum(n[near], n[i])]
+                equal = (registers[near] == registers[i]).sum(1)
+                near, equal = near[equal >= (least - 0.2) * REGISTERS], equal[equal >= (least - 0.2) * REGISTERS]
                 if len(near):
-                    near = near[(registers[near] == registers[i]).sum(1) >= (least - 0.2) * REGISTERS]
+                    above, below = (registers[i] > registers[near]).sum(1), (registers[i] < registers[near]).sum(1)
+                    kept = may_reach(np.full(len(near), n[i]), n[near], above, below, least)
+                    near, equal = near[kept], equal[kept]
                 if len(near):
+                    best = near[np.lexsort((node[near], -equal))[:proposals]]
                     # The smaller node comes first, so that a pair found in several buckets is one row.
-                    above, below = (registers[i] > registers[near]).sum(1), (registers[i] < registers[near]).sum(1)
-                    pair = np.stack([np.full(len(near), node[i]), node[near], np.full(len(near), n[i]), n[near], above, below], 1)
-                    found.append(np.where((node[i] < node[near])[:, None], pair, pair[:, [1, 0, 3, 2, 5, 4]]))
+                    found.append(np.stack([np.minimum(node[best], node[i]), np.maximum(node[best], node[i]),
+                                           np.full(len(best), len(near) > proposals)], 1))
         pairs = np.concatenate(found)
-        return pa.table({name: pa.array(pairs[:, i]) for i, name in enumerate(("a", "b", "n_a", "n_b", "above", "below"))})
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
 
     return compare
 
@@ -208,18 +221,59 @@ class _Corpus:
 
     def __init__(self, docs: DataFrame, least_percent: int):
         self.docs, self.least_percent = docs, least_percent
-        self.rows = cut_lineage(docs.mapInArrow(_sketch_rows, SKETCH_SCHEMA))
-        self.classes = cut_lineage(
+        self.rows = saved(docs.mapInArrow(_sketch_rows, SKETCH_SCHEMA))
+        self.classes = saved(
             self.rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
             .agg(F.min("doc_id").alias("node"), F.max("sketch").alias("sketch")))
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of classes whose full sets are similar enough."""
-        pairs = cut_lineage(pairs)
+        pairs = saved(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = cut_lineage(self.docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows, "node long, shingles binary"))
+        sets = saved(self.docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows, "node long, shingles binary"))
         both = (pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a").select("a", "b", "of_a", "of_b"))
-        return cut_lineage(both.mapInArrow(_confirmed(self.least_percent), "a long, b long"))
+        return saved(both.mapInArrow(_confirmed(self.least_percent), "a long, b long"))
+
+
+def _plausible_pairs(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sketches allow a similarity of ``least``."""
+    return (pairs.join(of.toDF("b", "n_b", "sketch_b"), "b").join(of.toDF("a", "n_a", "sketch_a"), "a")
+            .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+            .mapInArrow(_compared, "a long, b long, n_a long, n_b long, above long, below long")
+            .mapInArrow(_plausible(least), "a long, b long"))
+
+
+def _open_buckets(members: DataFrame, label: DataFrame) -> DataFrame:
+    """Members of buckets with more than one component, and whether each is outside the largest.
+
+    Components are counted by member first, so that no large one gathers in a task.
+    """
+    placed = members.join(label, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("bucket").agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("largest"))
+               .where("components > 1").select("bucket", "largest"))
+    return saved(placed.join(largest, "bucket").select(
+        "bucket", "node", "component", (F.col("component") != F.col("largest")).alias("outside")))
+
+
+def _proposed(placed: DataFrame, of: DataFrame, least: float, proposals: int) -> DataFrame:
+    """The best partners (a, b, more) of the members outside the largest component of their bucket.
+
+    Each block of them meets each chunk of the bucket, in a task of bounded size.
+    """
+    sizes = placed.groupBy("bucket").agg(
+        F.ceil(F.count_if("outside") / BLOCK_MEMBERS).cast("int").alias("blocks"), F.ceil(F.count("*") / CHUNK_MEMBERS).cast("int").alias("chunks"))
+    rows = placed.join(sizes, "bucket").join(of, "node")
+    number = lambda of_: F.pmod(F.xxhash64("node"), of_).cast("int")
+    every = lambda of_: F.explode(F.sequence(F.lit(0), of_ - 1))
+    columns = ["bucket", "block", "chunk", "node", "n_shingles", "component", "probe", "sketch"]
+    probes = (rows.where("outside").withColumn("probe", F.lit(True)).withColumn("block", number(F.col("blocks")))
+              .withColumn("chunk", every(F.col("chunks"))).select(columns))
+    others = (rows.withColumn("probe", F.lit(False)).withColumn("chunk", number(F.col("chunks")))
+              .withColumn("block", every(F.col("blocks"))).select(columns))
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("bucket", "block", "chunk"), F.lit(parts)).alias("part")
+    return probes.unionByName(others).groupBy(part).applyInArrow(_best_partners(least, proposals), "a long, b long, more boolean")
 
 
 def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -236,33 +290,47 @@ def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Da
     corpus = _Corpus(docs.selectExpr("cast(doc_id as long) doc_id", "text"), least_percent)
     classes = corpus.classes
     bands = classes.select("node", "sketch").mapInArrow(_band_rows(band_width(least)), "bucket long, node long")
-    hubs = bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    members = cut_lineage(bands.join(hubs, "bucket").where("node <> hub"))
-
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = saved(bands.join(shared, "bucket"))
+    # A text in the middle of its copies has the registers that most of them have.
+    central = saved(members.groupBy("node").agg(F.sum("members").alias("company")))
+    members = members.drop("members")
     of = classes.select("node", "n_shingles", "sketch")
-    counted = "a long, b long, n_a long, n_b long, above long, below long"
-    pairs = (members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-             .join(of.toDF("b", "n_b", "sketch_b"), "b").join(of.toDF("a", "n_a", "sketch_a"), "a")
-             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_compared, counted))
-    links = corpus.links(pairs.mapInArrow(_plausible(least), "a long, b long"))
-
-    # Members that the first classes of their buckets did not link.
-    placed = members.join(links.toDF("hub", "node").withColumn("linked", F.lit(True)), ["hub", "node"], "left")
-    placed = placed.select("bucket", "node", F.coalesce("linked", F.lit(False)).alias("linked"))
-    split = (placed.groupBy("bucket").agg(F.count("*").alias("others"), F.count_if("linked").alias("together"))
-             .where("others > 1 and together < others")
-             .select("bucket", F.ceil(F.col("others") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    number = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = (placed.join(split, "bucket").join(of, "node").withColumn("block", number)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"),
-                      "node", "n_shingles", "linked", "sketch", "block"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("bucket", "left", "right"), F.lit(parts)).alias("part")
-    more = blocks.groupBy(part).applyInArrow(_pairs_of_blocks(least), counted).distinct()
-    links = links.unionByName(corpus.links(more.mapInArrow(_plausible(least), "a long, b long")))
-
-    label = connected_components(links).toDF("node", "component")
+
+    links = tried = label = None
+    crowd = members
+    for turn in range(MOST_HUBS):
+        luck = F.lit(1.0) if turn == 0 else F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
+        hubs = (crowd.join(central, "node").groupBy("bucket")
+                .agg(F.max(F.struct(F.col("company") * luck, -F.col("node"), "node"))["node"].alias("hub")))
+        met = crowd.join(hubs, "bucket").where("node <> hub")
+        pairs = met.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = saved(_plausible_pairs(pairs, of, least))
+        found = corpus.links(pairs)
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        label = connected_components(links).toDF("node", "component")
+        open_ = _open_buckets(members, label)
+        crowded = open_.where("outside").groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
+        crowd = open_.join(crowded.select("bucket"), "bucket")
+        if crowded.isEmpty():
+            break
+
+    proposals = PROPOSALS
+    while True:
+        offered = saved(_proposed(open_, of, least, proposals))
+        pairs = saved(offered.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+        found = corpus.links(pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            label = connected_components(links).toDF("node", "component")
+        if offered.where("more").isEmpty():
+            break
+        open_ = _open_buckets(members, label)
+        tried, proposals = tried.unionByName(pairs), proposals * MORE_PROPOSALS
+
     named = (classes.join(label, "node", "left")
              .select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
@@ -272,9 +340,18 @@ def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Da
 
 
 def drop_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """The rows of ``docs`` without those whose text has an earlier near copy."""
-    dropped = group_near_copies(docs, least_percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those whose text has an earlier near copy.
+
+    Of rows that repeat an id one stays; rows with a null id all stay.
+    """
+    groups = saved(group_near_copies(docs, least_percent).select("doc_id", "kept").where("doc_id is not null"))
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(groups.where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    one = (kept.join(repeated, "doc_id", "left_semi").select(docs.columns).groupBy("doc_id")
+           .agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one)
 
 
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
