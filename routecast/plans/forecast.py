@@ -20,9 +20,10 @@ from routecast.plans.common import inputs, write_table
 from routecast.plans.sql_parts import (
     NEAREST_STATION, READINGS, REQUESTS, STATIONS, WAYPOINTS, iso_sql, nearest_observation_sql,
     with_parts)
-from routecast.session import cut_lineage
+from routecast.session import cut_lineage, ensure_utc
 from routecast.sources.archive import archive_manifest
-from routecast.sources.catalog import station_cleanse
+from routecast.sources.archive_folder import archive_folder_listing, read_archive_lines
+from routecast.sources.catalog import read_catalog_csv, station_cleanse
 from routecast.sources.observations import readings
 from routecast.sources.requests import route_waypoints
 
@@ -45,6 +46,14 @@ class RouteInputs:
         return cls(requests, catalog, listing, lines)
 
 
+    @classmethod
+    def from_files(cls, requests: DataFrame, archive_folder: str, catalog_csv: str) -> "RouteInputs":
+        """Inputs of a real archive: its folder of gzip files and the catalogue's CSV file."""
+        spark = requests.sparkSession
+        return cls(requests, read_catalog_csv(spark, catalog_csv), archive_folder_listing(spark, archive_folder),
+                   read_archive_lines(spark, [f"{archive_folder.rstrip('/')}/*/*.gz"]))
+
+
 def waypoints_with_eta(requests: DataFrame, eta_mode: str = FORWARD) -> DataFrame:
     return with_eta(route_waypoints(requests), eta_mode)
 
@@ -116,6 +125,17 @@ def run_route_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(forecast, "route_forecast")
 
 
+def route_forecast_from_files(requests: DataFrame, archive_folder: str, catalog_csv: str) -> DataFrame:
+    """Forward-ETA forecast of ``requests`` over an archive folder, written as a table.
+
+    Which station-years exist, the order of catalogue lines and that of archive
+    lines all come from the files.  A station-year without a file, or with an empty
+    one, is not available.
+    """
+    ensure_utc(requests.sparkSession)
+    return write_table(route_forecast(RouteInputs.from_files(requests, archive_folder, catalog_csv)), "route_forecast")
+
+
 def run_route_forecast_countdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countdown ETAs with missing-temperature markers kept as candidates (999)."""
     return route_forecast(RouteInputs.load(spark, base_dir), eta_mode="countdown",

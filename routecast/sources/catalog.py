@@ -25,9 +25,10 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue CSV file (one header line) into the catalogue shape.
 
     Columns are taken by position: 0 usaf, 1 wban, 2 name, 6 lat, 7 lon.
-    Quoted fields may hold commas.  ``catalog_line`` follows file order.
+    Quoted fields may hold commas and doubled quotes.  ``catalog_line`` follows
+    file order.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     cols = raw.columns
     return raw.select(
         F.monotonically_increasing_id().alias("catalog_line"),
