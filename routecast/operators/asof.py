@@ -126,9 +126,9 @@ def nearest_observation(targets: DataFrame, readings: DataFrame | None = None,
     a line may be present).  Instead of readings, ``bins`` may hold the
     hourly bins of ``reading_bins`` built beforehand with the same
     ``skip_missing``.  Returns request_id, idx, obs_year, line_no, obs_ts,
-    gap, temperature for every waypoint with at least one candidate.  The
-    missing marker 9999 is skipped with ``skip_missing`` and otherwise reads
-    as 999 degrees.
+    gap, temperature, temperature_tenths for every waypoint with at least one
+    candidate.  The missing marker 9999 is skipped with ``skip_missing`` and
+    otherwise reads as 999 degrees.
     """
     if resolution_s < 1:
         raise ValueError("resolution_s must be a positive number of seconds")
@@ -187,4 +187,5 @@ def nearest_observation(targets: DataFrame, readings: DataFrame | None = None,
         F.col("b.o.line_no").alias("line_no"),
         F.col("b.o.obs_ts").alias("obs_ts"),
         F.col("b.gap").alias("gap"),
-        F.expr("b.o.temperature_tenths div 10").cast("int").alias("temperature"))
+        F.expr("b.o.temperature_tenths div 10").cast("int").alias("temperature"),
+        F.col("b.o.temperature_tenths").alias("temperature_tenths"))

@@ -158,7 +158,7 @@ SELECT request_id, idx, year, catalog_line, usaf, wban, distance_deg FROM ns"""
 
 def run_nearest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The as-of step of the forward forecast, with its inputs kept as the forecast keeps them."""
-    return forecast_frames(RouteInputs.load(spark, base_dir))["nearest"]
+    return forecast_frames(RouteInputs.load(spark, base_dir))["nearest"].drop("temperature_tenths")
 
 
 NEAREST_OBSERVATION_SQL = with_parts(
