@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.session import cut_lineage
@@ -167,3 +167,45 @@ def nearest_station(waypoint_years: DataFrame, candidates: DataFrame,
     return (located.select("request_id", "idx", *probe_key)
             .join(answered, probe_key)
             .select("request_id", "idx", "year", "catalog_line", "usaf", "wban", "distance_deg"))
+
+
+def nearest_stations(probes: DataFrame, candidates: DataFrame, k: int, cells: tuple[float, ...] = DEFAULT_CELLS,
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The ``k`` nearest stations of each probe, or all of its year if there are fewer.
+
+    ``probes`` and ``candidates`` are those of ``nearest_station_probes``.  A station on
+    several catalogue lines counts once, by its best line.  A probe is decided once the
+    k-th station lies within the cell side, as no station outside the block is nearer;
+    the others go on to wider cells.  Returns year, lat, lng, rank (from 1), usaf, wban,
+    catalog_line, distance_deg.
+    """
+    lines = cut_lineage(candidates.select("year", "catalog_line", "usaf", "wban", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")))
+    stats = lines.agg(F.count("*").alias("n"), F.countDistinct("year").alias("years")).first()
+    sized = F.broadcast if stats["n"] <= max_broadcast_rows else lambda frame: frame
+    distance = _distance(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_deg")
+    order = ["distance_deg", F.desc("catalog_line")]
+
+    def best(pairs: DataFrame) -> DataFrame:
+        line = F.struct("distance_deg", (-F.col("catalog_line")).alias("later"))
+        stations = (pairs.select(*PROBE_KEY, "usaf", "wban", "catalog_line", distance).groupBy(*PROBE_KEY, "usaf", "wban")
+                    .agg(F.min(line).alias("b"))
+                    .select(*PROBE_KEY, "usaf", "wban", (-F.col("b.later")).alias("catalog_line"), "b.distance_deg"))
+        rank = F.row_number().over(Window.partitionBy(*PROBE_KEY).orderBy(*order))
+        return stations.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    pending, found = cut_lineage(probes.select(*PROBE_KEY).distinct()), []
+    around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    for size in cells[first_cell(stats["n"] / max(stats["years"], 1) / k, cells):]:
+        near = (pending.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
+                .withColumn("cx", _cell(F.col("lat"), size) + F.col("dx")).withColumn("cy", _cell(F.col("lng"), size) + F.col("dy")))
+        binned = lines.withColumn("cx", _cell(F.col("s_lat"), size)).withColumn("cy", _cell(F.col("s_lng"), size))
+        ranked = cut_lineage(best(near.join(sized(binned), ["year", "cx", "cy"])))
+        decided = ranked.where((F.col("rank") == k) & (F.col("distance_deg") < size)).select(*PROBE_KEY)
+        found.append(ranked.join(decided, PROBE_KEY, "left_semi"))
+        pending = cut_lineage(pending.join(decided, PROBE_KEY, "left_anti"))
+        if pending.isEmpty():
+            break
+    else:
+        # Years with few stations, or places far from all of them.
+        found.append(best(pending.join(sized(lines), "year")))
+    return reduce(DataFrame.unionByName, found).select(*PROBE_KEY, "rank", "usaf", "wban", "catalog_line", "distance_deg")
