@@ -114,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile_words: int = TILE_WOR
 
     One row for each document row and item of which tiles of at least
     ``tile_words`` words cover ``least_coverage`` or more.  An item with fewer
-    words must occur whole.  Null and empty texts on either side match nothing;
+    words must occur whole and make up ``least_coverage`` of the document too.  Null and empty texts on either side match nothing;
     repeated rows are reported as often as they occur, null ids as null.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
@@ -154,7 +154,11 @@ def leaks_in(index: SeedIndex, texts: pa.Array, least_coverage: float) -> Iterat
         for a, b in zip([0, *edges], [*edges, len(item)]) if len(item) else ():
             total = len(index.items[item[a]])
             tiles = greedy_tiles(item_at[a:b], word_at[a:b] - words.first[text[a]], int(wide[a]), total)
-            if sum(length for _, _, length in tiles) >= least_coverage * total:
+            covered = sum(length for _, _, length in tiles)
+            # A few words may stand anywhere by chance, so a short item has to be much of the text as well.
+            if total < index.width:
+                total = max(total, int(words.first[text[a] + 1] - words.first[text[a]]))
+            if covered >= least_coverage * total:
                 yield first + int(text[a]), int(item[a]), tiles
 
 

@@ -186,10 +186,11 @@ def fingerprint_documents(docs: DataFrame, lexicon: np.ndarray, columns: dict[st
     ``columns`` maps text columns to the names of their fingerprints (by
     default ``text`` to ``fingerprint``) and ``compare`` names likenesses of
     two of these.  Other columns stay.  Null and empty texts share one
-    fingerprint.  Rows are handled where they lie, repeated ones included.
+    fingerprint.  Rows are handled where they lie, repeated ones included.  A
+    column of ``docs`` that already has a result's name gives way to the result.
     """
     columns, compare = columns or {"text": "fingerprint"}, compare or {}
-    others = [name for name in docs.columns if name not in columns]
+    others = [name for name in docs.columns if name not in {*columns, *columns.values(), *compare}]
     schema = docs.select(others).schema
     for name in columns.values():
         schema = schema.add(name, "string")

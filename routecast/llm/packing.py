@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +72,7 @@ class ByteLevelEncoder:
         with open(vocabulary_path, encoding="utf-8") as file:
             stated = json.load(file)
         letters = _byte_letters()
-        special = {t["content"] for t in stated["added_tokens"]}
+        special = self._controls = {t["content"]: t["id"] for t in stated["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): rank
                  for token, rank in stated["model"]["vocab"].items() if token not in special}
         self._encode = tiktoken.Encoding(
@@ -99,6 +101,21 @@ class ByteLevelEncoder:
             for text in range(end - first):
                 yield tokens[ends[text]:ends[text + 1]]
 
+    def encode_with_controls(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Like ``encode``, but a control string inside a text becomes its own id, as the vocabulary file states it."""
+        marked = np.zeros(len(column), bool)
+        for control in self._controls:
+            marked |= pc.fill_null(pc.match_substring(column, control), False).to_numpy(zero_copy_only=False)
+        cut = re.compile("(" + "|".join(map(re.escape, self._controls)) + ")")
+        plain = pc.if_else(pa.array(marked), pa.scalar("", column.type), column) if marked.any() else column
+        for text, ids in enumerate(self.encode(plain)):
+            if marked[text]:
+                parts = cut.split(column[text].as_py())
+                between = list(self.encode(pa.array(parts[::2], column.type)))
+                controls = [np.array([self._controls[part]], np.uint32) for part in parts[1::2]]
+                ids = np.concatenate([x for pair in zip(between, controls) for x in pair] + between[-1:])
+            yield ids
+
     def _parts(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the given parts: all ids, and where each part's ids are."""
         if not len(start):
@@ -250,7 +267,7 @@ def byte_level_encoder(tokenizer_dir: str | None = None) -> Callable[[], Callabl
     process that encodes.
     """
     def make() -> Callable[[pa.Array], Iterator[np.ndarray]]:
-        return ByteLevelEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).encode
+        return ByteLevelEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).encode_with_controls
 
     return make
 

@@ -2,8 +2,8 @@
 
 Patterns give candidate spans.  Over the whole corpus, each candidate's hash is
 counted by distinct owners and documents: a value that many owners share, or that
-stands in many documents of a few, is an example from a manual; one that a single
-owner holds in some documents looks live.  Everything is a DataFrame expression;
+runs through a good part of a large owner's documents, is an example from a manual;
+one that a single owner holds in some documents looks live.  Everything is a DataFrame expression;
 only hashes, ids and positions are shuffled, never texts.
 
 Spark's functions return matches without their places.  The pieces between the
@@ -32,7 +32,7 @@ PATTERNS = [
 ]
 BASE_KINDS = ("assign", "access", "hex")
 #: A value held by this many owners or more, or in this many documents, is a copied example.
-EXAMPLE_OWNERS, EXAMPLE_DOCUMENTS = 3, 10
+EXAMPLE_OWNERS, EXAMPLE_DOCUMENTS, EXAMPLE_SHARE = 3, 100, 0.01
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,hash:string>"
 
@@ -69,16 +69,22 @@ def _count_of(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
 
-def ownership(found: DataFrame) -> DataFrame:
+def ownership(found: DataFrame, owned: DataFrame) -> DataFrame:
     """Owners and documents of every candidate in ``found`` (doc_id, owner, spans), by hash, and whether it is an example.
 
-    Rows that repeat an owner's document count once.  Counting by value and
-    owner first keeps a value that fills the corpus from gathering in one task.
+    ``owned`` (owner) has a row for each document, with candidates or without.  Rows
+    that repeat an owner's document count once.  Counting by value and owner first
+    keeps a value that fills the corpus from gathering in one task; only the few
+    values in many documents of an owner are compared with the size of that owner.
     """
+    sizes = owned.groupBy("owner").agg(F.count("*").alias("size")).withColumnRenamed("owner", "__owner")
     values = found.select("doc_id", "owner", F.explode(F.transform("spans", lambda s: s["hash"])).alias("hash")).distinct()
-    return (values.groupBy("hash", "owner").agg(F.count("*").alias("documents"))
-            .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
-            .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("documents") >= EXAMPLE_DOCUMENTS)))
+    held = values.groupBy("hash", "owner").agg(F.count("*").alias("documents"))
+    widespread = (held.where(F.col("documents") >= EXAMPLE_DOCUMENTS).join(sizes, F.col("owner").eqNullSafe(F.col("__owner")))
+                  .where(F.col("documents") >= EXAMPLE_SHARE * F.col("size")).select("hash").distinct().withColumn("widespread", F.lit(True)))
+    return (held.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
+            .join(widespread, "hash", "left")
+            .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | F.col("widespread").isNotNull()).drop("widespread"))
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
@@ -93,7 +99,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     found = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                                     F.col(owner).alias("owner"), secret_spans(F.col("text")).alias("spans")))
     each = found.select("row", F.explode("spans").alias("span")).select("row", F.col("span.hash").alias("hash"))
-    verdict = (each.join(ownership(found), "hash").groupBy("row")
+    verdict = (each.join(ownership(found, found), "hash").groupBy("row")
                .agg(F.count_if(~F.col("example")).alias("n_live"),
                     F.count_if("example").alias("n_examples"), F.max("owners").alias("most_owners")))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
@@ -108,13 +114,14 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[secret]
     """``docs`` with live-looking secrets replaced by ``mark``; examples stay.
 
     Overlapping spans are replaced as one.  Rows without secrets are unchanged.
+    Rows with a null id are told apart by their texts.
     """
     spans = secret_spans(F.col("text"))
-    found = cut_lineage(docs.select("doc_id", F.col(owner).alias("owner"), spans.alias("spans")).where("size(spans) > 0"))
-    live = ownership(found).where("not example").select("hash")
-    wanted = (found.select("doc_id", F.explode("spans").alias("span")).select("doc_id", F.col("span.hash").alias("hash"))
-              .join(live, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("hash").alias("__live"))
-              .withColumnRenamed("doc_id", "__id"))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    found = cut_lineage(docs.select("doc_id", key.alias("__id"), F.col(owner).alias("owner"), spans.alias("spans")).where("size(spans) > 0"))
+    live = ownership(found, docs.select(F.col(owner).alias("owner"))).where("not example").select("hash")
+    wanted = (found.select("__id", F.explode("spans").alias("span")).select("__id", F.col("span.hash").alias("hash")).distinct()
+              .join(live, "hash", "left_semi").groupBy("__id").agg(F.collect_list("hash").alias("__live")))
 
     def cover(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -124,7 +131,7 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[secret]
     chosen = F.filter(spans, lambda s: F.array_contains("__live", s["hash"]))
     clean = F.aggregate(chosen, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
                         lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    joined = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("__id")), "left")
+    joined = docs.withColumn("__id", key).join(wanted, "__id", "left")
     text = F.when(F.col("__live").isNotNull() & F.col("text").isNotNull(), clean).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(docs.columns)
 
