@@ -33,6 +33,8 @@ FILTERS, HIDDEN = 32, 16
 CHUNK_PLACES, CHUNK_STEP = 96, 48  # places of the filters per chunk, and between chunks
 #: Texts are scored in runs of about this many bytes.
 SCORED_RUN_BYTES = 1 << 16
+#: Chunks of a long text that are scored at once.
+SCORED_CHUNKS = 1024
 STEPS, BATCH_TEXTS, RATE = 700, 32, 0.004
 
 SCHEMA = "doc_id long, held_out boolean, score double, predicted int"
@@ -51,20 +53,20 @@ class ByteNetwork:
 
     layers: dict[str, np.ndarray] = field(default_factory=lambda: _layers(np.random.default_rng(7)))
 
-    def forward(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Probabilities of the texts, and what the gradients need.
-
-        Each text is padded with zero bytes to whole chunks.
-        """
-        w = self.layers
+    def _chunks(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each chunk, where the chunk begins in it, and each text's first chunk."""
         length = np.diff(offsets)
-        stride = CHUNK_STEP * STEP
-        span = (CHUNK_PLACES - 1) * STEP + WIDTH
+        stride, span = CHUNK_STEP * STEP, (CHUNK_PLACES - 1) * STEP + WIDTH
         chunks = np.maximum(1, -(-(length - span) // stride) + 1)
         text = np.repeat(np.arange(len(length)), chunks)
         first = np.cumsum(chunks) - chunks
-        begin = (np.arange(len(text)) - first[text]) * stride
-        places = begin[:, None] + np.arange(span)
+        return text, (np.arange(len(text)) - first[text]) * stride, first
+
+    def _hidden(self, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The layers of the given chunks up to the hidden one; texts are padded with zero bytes to whole chunks."""
+        w = self.layers
+        length = np.diff(offsets)
+        places = begin[:, None] + np.arange((CHUNK_PLACES - 1) * STEP + WIDTH)
         inside = places < length[text][:, None]
         at = np.minimum(places + offsets[text][:, None], max(len(data) - 1, 0))
         chunk_bytes = np.where(inside, data[at] if len(data) else np.uint8(0), np.uint8(0))
@@ -73,13 +75,30 @@ class ByteNetwork:
         response = coded @ w["filters"] + w["filters_at"]
         strongest = response.argmax(axis=1)
         shown = np.maximum(np.take_along_axis(response, strongest[:, None], 1)[:, 0], 0)
-        hidden = np.tanh(shown @ w["hidden"] + w["hidden_at"])
+        return windows, coded, strongest, shown, np.tanh(shown @ w["hidden"] + w["hidden_at"])
+
+    def _probability(self, pooled: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(pooled @ self.layers["out"] + self.layers["out_at"])[:, 0]))
+
+    def forward(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Probabilities of the texts, and what the gradients need."""
+        text, begin, first = self._chunks(offsets)
+        *kept, hidden = self._hidden(data, offsets, text, begin)
         pooled = np.maximum.reduceat(hidden, first, axis=0)
-        probability = 1 / (1 + np.exp(-(pooled @ w["out"] + w["out_at"])[:, 0]))
-        return probability, (windows, coded, strongest, shown, hidden, pooled, text)
+        return self._probability(pooled), (*kept, hidden, pooled, text)
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return self.forward(data, offsets)[0].astype(np.float64)
+        """Probabilities of the texts.
+
+        Only the hidden layer is kept for all chunks, so that a very long text needs
+        little more memory than its own bytes.
+        """
+        text, begin, first = self._chunks(offsets)
+        hidden = [self._hidden(data, offsets, text[a:a + SCORED_CHUNKS], begin[a:a + SCORED_CHUNKS])[-1]
+                  for a in range(0, len(text), SCORED_CHUNKS)]
+        if not hidden:
+            return np.zeros(0)
+        return self._probability(np.maximum.reduceat(np.concatenate(hidden), first, axis=0)).astype(np.float64)
 
     def gradients(self, probability: np.ndarray, kept: tuple, label: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy."""
