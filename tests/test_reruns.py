@@ -9,6 +9,7 @@ from routecast.plans.ingest import observation_ingest
 from routecast.plans.upserts import median_instant, merge_observations, merge_stations
 from routecast.sources.libsvm import parse_libsvm
 from routecast.sources.observations import observation_timestamps
+from routecast.streaming.observations import LINES_SCHEMA, ingest_batch
 from routecast.streaming.requests import REQUEST_SCHEMA, schedule_batch
 
 CATALOG = ("catalog_line long, usaf string, wban string, station_name string, ctry string, state string, icao string, "
@@ -95,3 +96,13 @@ def test_median_instant_is_exact(spark):
         rows = at(*seconds)
         assert rows.select(median_instant(rows, "t")).first()[0] == dt.datetime(2024, 1, 1) + dt.timedelta(seconds=median)
     assert at(None).select(median_instant(at(None), "t")).first()[0] is None
+
+
+def test_replayed_lines_without_a_year_are_kept_once(spark, tmp_path):
+    # A made-up reading under an archive's path and under one that names no year.
+    text = "0000010010999992024060100004+70939-008669FM-12+0009ENJA V0203301N00101220001CN0100001N9+01001-00391102001"
+    rows = [(path, 1, text, dt.datetime(2024, 6, 1)) for path in ("2024/010010-99999-2024.gz", "loose.txt")]
+    table = str(tmp_path / "table")
+    for _ in range(2):
+        ingest_batch(spark.createDataFrame(rows, LINES_SCHEMA), table, str(tmp_path / "quarantine"))
+    assert sorted(r.file_path for r in spark.read.parquet(table).collect()) == [row[0] for row in rows]
