@@ -1,8 +1,8 @@
 """Language-model scores of documents: a byte-context trie beside a word baseline.
 
 The trie and the word counts grow with the corpus, so no task holds them whole.
-Documents are scored in blocks of neighbouring ids.  A block asks for the words
-and the byte contexts it contains; the questions, packed into one row for each
+Documents are scored in blocks of about equal size, whatever their ids are.  A
+block asks for the words and the byte contexts it contains; the questions, packed into one row for each
 block and part of the model, go to the task that gathers that part; the answers
 go back to the block, in the order of its sorted keys, so that they need not
 repeat them.  All contexts that end in the same two bytes lie in one part; only
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from routecast.llm.textbytes import Words, mix, text_runs
 from routecast.llm.trie_model import ContextTrie, byte_stream, summed
 from routecast.session import cut_lineage
 
-#: Documents whose ids share this many thousands of numbers are scored together.
-BLOCK_IDS = 4096
+#: Bytes of text that are scored together, on average.
+BLOCK_BYTES = 8 << 20
 WORD, CONTEXT = 0, 1
 
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -34,7 +35,7 @@ SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, tra
 def _part(kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
     """The part of the model that holds each key."""
     basis = keys if kind == WORD else (keys >> np.uint64(8)) & np.uint64(0xFFFF)
-    return (mix(basis) % np.uint64(parts)).astype(np.int64)
+    return (mix(basis) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
 
 
 def _keys(texts: pa.Array) -> Iterator[tuple[int, int, dict[int, tuple[np.ndarray, np.ndarray]]]]:
@@ -44,45 +45,42 @@ def _keys(texts: pa.Array) -> Iterator[tuple[int, int, dict[int, tuple[np.ndarra
         yield first, end, {WORD: (words.hashes(), words.first), CONTEXT: byte_stream(words)}
 
 
-def _low_orders(docs: DataFrame) -> tuple[np.ndarray, int, int]:
-    """Counts of byte pairs, of words and of documents in the training rows."""
+def _low_orders(docs: DataFrame) -> tuple[np.ndarray, int, int, int]:
+    """Counts of byte pairs, of words and of documents in the training rows, and the bytes of all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, words, texts = np.zeros(65536, np.int64), 0, 0
+        pairs, words, texts, size = np.zeros(65536, np.int64), 0, 0, 0
         for batch in batches:
-            for first, end, keys in _keys(batch.column(0)):
-                packed = keys[CONTEXT][0] & np.uint64(0xFFFF)
-                pairs += np.bincount(packed.astype(np.int64), minlength=65536)
-                words, texts = words + len(keys[WORD][0]), texts + end - first
+            size += batch.column(1).nbytes
+            trained = batch.column(1).filter(pc.invert(batch.column(0)))
+            for first, end, data, offsets in text_runs(trained):
+                of = Words(data, offsets)
+                pairs += np.bincount(byte_stream(of, order=1)[0].astype(np.int64), minlength=65536)
+                words, texts = words + len(of.start), texts + end - first
         some = np.flatnonzero(pairs)
-        yield pa.record_batch([pa.array(np.append(some, [-1, -2])), pa.array(np.append(pairs[some], [words, texts]))],
-                              names=["item", "n"])
+        yield pa.record_batch([pa.array(np.append(some, [-1, -2, -3])),
+                               pa.array(np.append(pairs[some], [words, texts, size]))], names=["item", "n"])
 
-    rows = docs.where("not held_out").select("text").mapInArrow(count, "item long, n long")
+    rows = docs.select("held_out", "text").mapInArrow(count, "item long, n long")
     found = {row["item"]: row["n"] for row in rows.groupBy("item").agg(F.sum("n").alias("n")).collect()}
     pairs = np.zeros(65536, np.int64)
     for item, n in found.items():
         if item >= 0:
             pairs[item] = n
-    return pairs.reshape(256, 256), found.get(-1, 0), found.get(-2, 0)
+    return pairs.reshape(256, 256), *(found.get(item, 0) for item in (-1, -2, -3))
 
 
 def _questions(parts: int):
-    """Rows (kind, part, block, keys, counts): what blocks contain, with counts in training rows."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            for block in np.unique(blocks):
-                rows = batch.filter(pa.array(blocks == block))
-                trained = ~rows.column(1).to_numpy(zero_copy_only=False)
-                found: dict[int, list] = {WORD: [], CONTEXT: []}
-                for first, end, keys in _keys(rows.column(2)):
-                    for kind, (values, starts) in keys.items():
-                        found[kind].append(summed(values, np.repeat(trained[first:end], np.diff(starts)).astype(np.int64)))
-                for kind, runs in found.items():
-                    values, counts = (np.concatenate(x) for x in zip(*runs))
-                    if len(values):
-                        yield _packed(kind, int(block), *summed(values, counts), parts)
+    """Rows (kind, part, block, keys, counts): what a block contains, with counts in training rows."""
+
+    def ask(docs: pa.Table) -> pa.Table:
+        block = docs["block"][0].as_py()
+        trained = ~docs["held_out"].to_numpy()
+        found: dict[int, list] = {WORD: [], CONTEXT: []}
+        for first, end, keys in _keys(docs["text"].combine_chunks()):
+            for kind, (values, starts) in keys.items():
+                found[kind].append(summed(values, np.repeat(trained[first:end], np.diff(starts)).astype(np.int64)))
+        return pa.Table.from_batches([_packed(kind, block, *summed(*(np.concatenate(x) for x in zip(*runs))), parts)
+                                      for kind, runs in found.items()])
 
     return ask
 
@@ -107,15 +105,10 @@ def _answers(pairs: np.ndarray):
         counts = [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
         keys, total = summed(np.concatenate(asked), np.concatenate(counts).astype(np.int64))
         known = total > 0
-        values = total if kind == WORD else ContextTrie(keys[known], total[known], pairs).log10(keys)
-        by_block: dict[int, list[np.ndarray]] = {}
-        for block, own in zip(table["block"].to_pylist(), asked):
-            by_block.setdefault(block, []).append(own)
-        packed = [values[np.searchsorted(keys, np.unique(np.concatenate(own)) if len(own) > 1 else own[0])].tobytes()
-                  for own in by_block.values()]
-        n = len(by_block)
-        return pa.table({"block": pa.array(list(by_block), pa.int64()), "kind": pa.array([kind] * n, pa.int64()),
-                         "part": pa.array([part] * n, pa.int64()), "answer": pa.array(packed, pa.binary()),
+        values = total if kind == WORD else ContextTrie(keys[known], total[known], pairs).log10(keys).astype(np.float32)
+        n = table.num_rows
+        return pa.table({"block": table["block"], "kind": table["kind"], "part": table["part"],
+                         "answer": pa.array([values[np.searchsorted(keys, own)].tobytes() for own in asked], pa.binary()),
                          "known_words": pa.array([int(known.sum()) * (kind == WORD)] + [0] * (n - 1), pa.int64())})
 
     return answer
@@ -126,30 +119,29 @@ def _scores(parts: int, train_tokens: int, train_texts: int, vocabulary: int):
     scale = np.log10(train_tokens + 0.5 * (vocabulary + 1))
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, n = docs["text"].combine_chunks(), docs.num_rows
+        n = docs.num_rows
+        # Of each run its rows, and of each kind its distinct keys, where they occur and where texts begin.
+        runs = [(first, end, {kind: (*np.unique(values, return_inverse=True), starts) for kind, (values, starts) in keys.items()})
+                for first, end, keys in _keys(docs["text"].combine_chunks())]
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        distinct: dict[int, list] = {WORD: [np.zeros(0, np.uint64)], CONTEXT: [np.zeros(0, np.uint64)]}
-        for _, _, keys in _keys(texts):
-            for kind, (values, _) in keys.items():
-                distinct[kind].append(np.unique(values))
-        for kind, runs in distinct.items():
-            keys = np.unique(np.concatenate(runs))
-            of = answers.filter(pa.array(answers["kind"].to_numpy() == kind)).sort_by("part")
-            values = np.frombuffer(b"".join(of["answer"].to_pylist()), np.int64 if kind == WORD else np.float64)
+        for kind, dtype in ((WORD, np.int64), (CONTEXT, np.float32)):
+            keys = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [of[kind][0] for _, _, of in runs]))
+            given = answers.filter(pa.array(answers["kind"].to_numpy() == kind)).sort_by("part")
+            values = np.frombuffer(b"".join(given["answer"].to_pylist()), dtype)
             if len(values) != len(keys):
                 raise RuntimeError(f"a block of {n} documents asked {len(keys)} keys and got {len(values)} answers")
-            in_order = np.empty(len(keys), values.dtype)
+            in_order = np.empty(len(keys), dtype)
             in_order[np.argsort(_part(kind, keys, parts), kind="stable")] = values
             known[kind] = keys, in_order
         tokens, seen, base, total = (np.zeros(n, t) for t in (np.int64, np.int64, float, float))
-        for first, end, keys in _keys(texts):
-            values, starts = keys[WORD]
-            counts = known[WORD][1][np.searchsorted(known[WORD][0], values)]
-            tokens[first:end] = np.diff(starts) + 1
-            seen[first:end] = _sums(counts > 0, starts) + (train_texts > 0)
-            base[first:end] = _sums(np.log10(counts + 0.5), starts) + np.log10(train_texts + 0.5)
-            values, starts = keys[CONTEXT]
-            total[first:end] = _sums(known[CONTEXT][1][np.searchsorted(known[CONTEXT][0], values)], starts)
+        for first, end, of in runs:
+            (counts, word_starts), (chances, starts) = (
+                (known[kind][1][np.searchsorted(known[kind][0], keys)][places], begin)
+                for kind, (keys, places, begin) in sorted(of.items()))
+            tokens[first:end] = np.diff(word_starts) + 1
+            seen[first:end] = _sums(counts > 0, word_starts) + (train_texts > 0)
+            base[first:end] = _sums(np.log10(counts + 0.5), word_starts) + np.log10(train_texts + 0.5)
+            total[first:end] = _sums(chances, starts)
         return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": tokens, "n_known": seen,
                          "train_tokens": np.full(n, train_tokens), "base_score": base - tokens * scale, "score": total})
 
@@ -173,16 +165,16 @@ def score_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
     partitions.
 
     Null and empty texts consist of the end alone.  Repeated rows are learned
-    from and scored as often as they occur; rows with a null id form a block of
-    their own.  Without training rows, all words are unknown and bytes equally
-    likely.
+    from and scored as often as they occur, also those with a null id.  Without
+    training rows, all words are unknown and bytes equally likely.  A text is
+    scored whole, so a task needs memory for the longest one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.coalesce("held_out", F.lit(False)).alias("held_out"),
-                       F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), F.lit(-1)).cast("long").alias("block"))
+                       F.coalesce("held_out", F.lit(False)).alias("held_out"))
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs, train_words, train_texts = _low_orders(docs)
-    asked = docs.select("block", "held_out", "text").mapInArrow(
+    pairs, train_words, train_texts, size = _low_orders(docs)
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+    asked = docs.select("block", "held_out", "text").groupBy("block").applyInArrow(
         _questions(parts), "kind long, part long, block long, keys binary, counts binary")
     answers = cut_lineage(asked.groupBy("kind", "part").applyInArrow(
         _answers(pairs), "block long, kind long, part long, answer binary, known_words long"))

@@ -25,17 +25,17 @@ DISCOUNT = 0.3
 SPACE, END = 0x20, 0x0A
 
 
-def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def byte_stream(words: Words, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """Texts as their words with one space between and an end byte after.
 
-    Returns the packed context and byte of every place, and the offsets of the
+    Returns the packed context of ``order`` bytes and the byte of every place, and the offsets of the
     texts among them.  Before its first byte a text has end bytes as context.
     """
     counts = np.diff(words.first)
     length = words.end - words.start + 1
     before = np.concatenate([[0], np.cumsum(length)])
     sizes = np.where(counts > 0, before[words.first[1:]] - before[words.first[:-1]], 1)
-    ends = np.cumsum(sizes + ORDER)
+    ends = np.cumsum(sizes + order)
     stream = np.full(int(ends[-1]) if len(ends) else 0, END, np.uint8)
     text = words.texts()
     at = before[:-1] - before[words.first[:-1]][text] + (ends - sizes)[text]
@@ -45,10 +45,10 @@ def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     last[words.first[1:][counts > 0] - 1] = True
     stream[(at + length - 1)[~last]] = SPACE
     packed = np.zeros(len(stream), np.uint64)
-    for back in range(ORDER, -1, -1):
+    for back in range(order, -1, -1):
         packed[back:] |= stream[:len(stream) - back].astype(np.uint64) << np.uint64(8 * back)
     inside = np.ones(len(stream), bool)
-    inside[((ends - sizes - ORDER)[:, None] + np.arange(ORDER)).reshape(-1)] = False
+    inside[((ends - sizes - order)[:, None] + np.arange(order)).reshape(-1)] = False
     return packed[inside], np.concatenate([[0], np.cumsum(sizes)])
 
 
@@ -56,7 +56,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Distinct keys in order, with the sum of their counts."""
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(counts, first)
