@@ -4,12 +4,15 @@ A streaming parser turns a page into lines: the text of one block element and
 the number of tags met in it.  The ratio of text to tags is high in articles
 and low in menus.  It is smoothed with a Gaussian over neighbouring lines, so
 that a short paragraph between long ones counts with them, and split into two
-clusters.  A region (an article, a section, a list ...) belongs to the main
-text if most of its text lies in lines of the higher cluster; its lines are
-then kept whole.  What an article holds is one region with it.  What a page marks
-as something else, such as navigation, forms, adverts or reader comments, never
-takes part.  Such a mark does not count on what holds the page's main element or,
-if no article stands elsewhere, an article.
+clusters.  The region (an article, a section, a division ...) with the most text
+in lines of the higher cluster is the main text; a region counts for the one
+around it too, so that an article in several sections is found whole.  An article
+element counts more than others.
+
+The region found is kept whole, short lines too, except for what is not its text:
+navigation, asides, forms, footers and articles within the article, which are
+comments.  Only here do class names count, and only those of containers: a list of
+reader comments is as dense as the article.
 
 Pages are handled row by row within their partition; nothing is shuffled.
 """
@@ -19,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +42,17 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that end an open paragraph when they begin.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 "
                            "h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-#: Elements that are not part of an article's text.
-LEFT_OUT = frozenset("head title nav footer aside form button select textarea script style noscript template iframe "
-                     "object svg canvas menu dialog".split())
-REGIONS = frozenset("article main section div td body ul ol dl table header blockquote".split())
+#: Elements whose content is never text of the page.
+LEFT_OUT = frozenset("head title button select textarea script style noscript template iframe object svg canvas "
+                     "dialog".split())
+#: Elements that stand beside the text of what holds them.
+BESIDE = frozenset("nav footer aside header menu".split())
+CONTAINERS = frozenset("main section div td body ul ol dl table blockquote".split())
+REGIONS = CONTAINERS | BESIDE | {"article", "form"}
+#: How much of a region's text counts for the region around it.
+SHARE_AROUND = 0.4
+#: How many times as much the text of an article element counts.
+ARTICLE_WEIGHT = 8
 #: Class names, ids and roles that mark something other than the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "commentlist consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter "
@@ -67,27 +78,28 @@ def is_marked(names: str, within_article: bool) -> bool:
     return False
 
 
+class Region(NamedTuple):
+    around: int
+    tag: str
+    marked: bool
+    in_article: bool
+    #: Whether it may be the main text.
+    eligible: bool
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page that may be main text: text, number of tags and region.
+    """Collects the lines of a page (text, number of tags, region) and its regions.
 
-    Elements are numbered in order.  Marks and forms do not count for those in ``spared``.
+    Within an article only what may not be its text is a region of its own.
     """
 
-    def __init__(self, spared: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.spared = spared
-        self.elements = 0
-        self.open: list[tuple[str, bool, int, int]] = []  # element, left out, region, number
-        self.article_found = False
-        #: The elements around the main elements and articles that were left out.
-        self.around: dict[str, set[int]] = {"main": set(), "article": set()}
-        #: Of those around articles, the outermost that are left out.
-        self.outermost: set[int] = set()
+        self.open: list[tuple[str, bool, int]] = []  # element, left out, region
         self.lines: list[tuple[str, int, int]] = []
-        self.in_article: set[int] = set()
+        self.regions = [Region(-1, "", False, False, True)]
         self.parts: list[str] = []
         self.tags = 0
-        self.regions = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -107,26 +119,17 @@ class PageLines(HTMLParser):
                 self.close_to("p")
             elif tag == "li":
                 self.close_to("li", "ul", "ol")
-        self.elements += 1
-        left_out, region = self.open[-1][1:3] if self.open else (False, 0)
-        within = region in self.in_article
-        if not left_out:
+        left_out, region = self.open[-1][1:] if self.open else (False, 0)
+        if tag in REGIONS and not left_out:
+            around = self.regions[region]
             names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            marked = (tag == "form" or tag not in ("body", "html", "article", "main") and is_marked(names, within))
-            left_out = (tag in LEFT_OUT - {"form"} or tag == "header" and not within
-                        or marked and self.elements not in self.spared)
-        if tag in self.around:
-            if left_out:
-                self.around[tag].update(number for *_, number in self.open)
-                self.outermost.add(next(number for _, out, _, number in self.open if out))
-            else:
-                self.article_found = True
-        if tag in REGIONS and not within:
-            self.regions += 1
-            region = self.regions
-            if tag in ("article", "main"):
-                self.in_article.add(region)
-        self.open.append((tag, left_out, region, self.elements))
+            marked = tag in CONTAINERS and is_marked(names, around.in_article)
+            beside = tag in BESIDE and not (tag == "header" and around.in_article)
+            if not around.in_article or marked or beside or tag in ("article", "form"):
+                eligible = tag in ("article", "main") or around.eligible and not beside
+                self.regions.append(Region(region, tag, marked, around.in_article or tag == "article", eligible))
+                region = len(self.regions) - 1
+        self.open.append((tag, left_out or tag in LEFT_OUT, region))
 
     def close_to(self, tag: str, *bounds: str) -> None:
         """Close the innermost open ``tag``, unless a region or one of ``bounds`` was opened within it."""
@@ -157,32 +160,6 @@ class PageLines(HTMLParser):
         self.end_line()
 
 
-def read_page(html: str) -> PageLines:
-    """The lines of a page, with those of marked elements that hold its article.
-
-    Articles within marked elements are often comments or teasers, so these
-    are opened only as far as is needed to find one.
-    """
-
-    def read() -> PageLines:
-        page = PageLines(frozenset(spared))
-        page.feed(html)
-        page.close()
-        return page
-
-    spared: set[int] = set()
-    page = read()
-    if page.around["main"]:
-        spared |= page.around["main"]
-        page = read()
-    for whole in (False, True):
-        more = page.around["article"] if whole else page.outermost
-        if more and not (page.article_found and page.lines):
-            spared |= more
-            page = read()
-    return page
-
-
 def high_cluster(values: np.ndarray) -> np.ndarray:
     """Which values belong to the higher of two clusters (two-means on a line).
 
@@ -200,9 +177,40 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return values >= (low + high) / 2 if high - low > CLUSTER_GAP else np.ones(len(values), bool)
 
 
+def main_regions(regions: list[Region], dense: np.ndarray, total: np.ndarray) -> set[int]:
+    """The region with the most dense text and those in it that belong to its text.
+
+    ``dense`` and ``total`` are the characters of each region's own lines, in dense ones and in all.
+    """
+    rank, dense, total = dense.astype(float), dense.copy(), total.copy()
+    for i in range(len(regions) - 1, 0, -1):
+        around = regions[i].around
+        dense[around] += dense[i]
+        total[around] += total[i]
+        if regions[i].tag not in BESIDE:
+            rank[around] += SHARE_AROUND * rank[i]
+        if regions[i].tag == "article":
+            rank[i] *= ARTICLE_WEIGHT
+    best = max((i for i, region in enumerate(regions) if region.eligible), key=lambda i: (rank[i], total[i], -i))
+    kept = {best}
+    for i in range(best + 1, len(regions)):
+        region = regions[i]
+        if region.around not in kept:
+            continue
+        other = region.marked or region.tag == "form" or region.tag == "article" and regions[region.around].in_article
+        if region.tag in BESIDE or other and total[i] < total[best]:
+            continue
+        # A division of an article is text of it; elsewhere most of its lines must be dense.
+        if region.in_article or 2 * dense[i] >= total[i]:
+            kept.add(i)
+    return kept
+
+
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's main text, joined by one space."""
-    page = read_page(html)
+    page = PageLines()
+    page.feed(html)
+    page.close()
     if not page.lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in page.lines], float)
@@ -210,11 +218,9 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     reach = int(3 * smoothing)
     kernel = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * smoothing**2))
     smoothed = (np.convolve(ratios, kernel)[reach:-reach] / np.convolve(np.ones(len(ratios)), kernel)[reach:-reach])
-    high = high_cluster(smoothed)
-    regions = np.array([region for _, _, region in page.lines])
-    every, by = np.unique(regions, return_inverse=True)
-    share = np.bincount(by, lengths * high) / np.bincount(by, lengths)
-    kept = set(every[share >= 0.5].tolist())
+    of = np.array([region for _, _, region in page.lines])
+    n = len(page.regions)
+    kept = main_regions(page.regions, np.bincount(of, lengths * high_cluster(smoothed), n), np.bincount(of, lengths, n))
     return " ".join(text for text, _, region in page.lines if region in kept)
 
 
