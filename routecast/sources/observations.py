@@ -112,12 +112,12 @@ def readings(lines: DataFrame, keep_line: bool = False, keep_ingested: bool = Fa
     return distinct_lines(decoded) if distinct else decoded
 
 
-def observation_measures(lines: DataFrame) -> DataFrame:
+def observation_measures(lines: DataFrame, keep_time: bool = False) -> DataFrame:
     """Typed measures of each valid distinct reading in natural units.
 
     latitude and longitude in degrees, air temperature in degrees Celsius and
     sea-level pressure in hPa; the missing markers are flagged and keep their
-    scaled value (999.9 and 9999.9).
+    scaled value (999.9 and 9999.9).  ``keep_time`` adds obs_ts.
     """
     line = F.col("line")
     checks = _line_checks(line)
@@ -126,7 +126,7 @@ def observation_measures(lines: DataFrame) -> DataFrame:
     pressure = F.substring(line, 100, 5)
     return distinct_lines(
         lines.where(valid)
-        .select("file_path", "line_no",
+        .select("file_path", "line_no", *([checks["obs_ts"].alias("obs_ts")] if keep_time else []),
                 (decimal_text_to_double(F.substring(line, 29, 6)) / 1000).alias("latitude"),
                 (decimal_text_to_double(F.substring(line, 35, 7)) / 1000).alias("longitude"),
                 (decimal_text_to_double(temp) / 10).alias("air_temperature"),
