@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.llm.tables import saved
+from routecast.session import saved
 
 #: Once no more links than this are left, one task joins them (16 bytes each).
 TASK_LINKS = 500_000

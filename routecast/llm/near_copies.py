@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
-from routecast.llm.tables import read_table, saved
+from routecast.llm.tables import read_table
 from routecast.llm.textbytes import Words, mix, shingle_sets, text_runs
+from routecast.session import saved
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85

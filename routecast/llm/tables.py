@@ -5,25 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.session import new_output_dir
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` in the folder ``base_dir``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read again.
-
-    Unlike a checkpoint, the table knows its true size.  Joins repeated over
-    checkpoints multiply their estimates until planning takes longer than the work.
-    """
-    path = new_output_dir(df.sparkSession, "saved")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def id_fold(doc_id: Column, folds: int = 5) -> Column:
     """A fixed fold of a document: CRC-32 of its id's text, modulo ``folds``.
 
