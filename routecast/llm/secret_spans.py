@@ -33,6 +33,8 @@ PATTERNS = [
 BASE_KINDS = ("assign", "access", "hex")
 #: A value held by this many owners or more, or in this many documents, is a copied example.
 EXAMPLE_OWNERS, EXAMPLE_DOCUMENTS, EXAMPLE_SHARE = 3, 100, 0.01
+#: So is one in this many documents of an owner, if these are at least half of all it has.
+MANUAL_DOCUMENTS, MANUAL_SHARE = 25, 0.5
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,hash:string>"
 
@@ -80,8 +82,10 @@ def ownership(found: DataFrame, owned: DataFrame) -> DataFrame:
     sizes = owned.groupBy("owner").agg(F.count("*").alias("size")).withColumnRenamed("owner", "__owner")
     values = found.select("doc_id", "owner", F.explode(F.transform("spans", lambda s: s["hash"])).alias("hash")).distinct()
     held = values.groupBy("hash", "owner").agg(F.count("*").alias("documents"))
-    widespread = (held.where(F.col("documents") >= EXAMPLE_DOCUMENTS).join(sizes, F.col("owner").eqNullSafe(F.col("__owner")))
-                  .where(F.col("documents") >= EXAMPLE_SHARE * F.col("size")).select("hash").distinct().withColumn("widespread", F.lit(True)))
+    part_of = lambda least, share: (F.col("documents") >= least) & (F.col("documents") >= share * F.col("size"))
+    widespread = (held.where(F.col("documents") >= min(EXAMPLE_DOCUMENTS, MANUAL_DOCUMENTS))
+                  .join(sizes, F.col("owner").eqNullSafe(F.col("__owner")))
+                  .where(part_of(EXAMPLE_DOCUMENTS, EXAMPLE_SHARE) | part_of(MANUAL_DOCUMENTS, MANUAL_SHARE)).select("hash").distinct().withColumn("widespread", F.lit(True)))
     return (held.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
             .join(widespread, "hash", "left")
             .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | F.col("widespread").isNotNull()).drop("widespread"))
