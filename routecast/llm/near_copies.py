@@ -9,13 +9,18 @@ as the sets do, and sketches of parts merge by taking the larger register.
    members of a bucket meet the most central of them, its hub, so a bucket of n
    members makes n - 1 pairs.
 3. A pair stays if its similarity may reach the threshold by the joint
-   likelihood of the registers, and becomes a link if the full sets confirm it.
+   likelihood of the registers and by the parities below, and becomes a link if the
+   full sets confirm it.
 4. As long as many members of a bucket lie outside its largest component, another
    hub is tried.
 5. The rest are compared by sketch with all members of other components.  Each
    proposes its few best partners; links join components, so the next turn has fewer
    to compare, and may propose more.  The search ends when no plausible pair is left.
 
+A sketch also has a bitmap of parities: every shingle flips one bit.  Two sets differ in
+at least as many shingles as their bitmaps in bits, so pairs close below the threshold,
+of which large groups of alike texts have very many, are ruled out without an error.
+
 Bands are as wide as the threshold allows: two sets at it miss all bands with a
 probability below 1e-6, larger similarities far more rarely.
 """
@@ -32,11 +37,13 @@ from pyspark.sql import functions as F
 from routecast.llm.components import connected_components
 from routecast.llm.tables import read_table
 from routecast.llm.textbytes import Words, mix, shingle_sets, text_runs
-from routecast.session import saved
+from routecast.session import saved, small_batches
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 REGISTERS = 120
+#: Bits of the bitmap of parities.
+PARITY_BITS = 1024
 #: Most probability that two sets at the threshold share no band.
 MOST_MISSED = 1e-6
 BASE, RATE = 1.02, 20.0
@@ -75,6 +82,18 @@ def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set ``values[first[i]:first[i + 1]]`` the bitmap in which each of its values flips one bit."""
+    place = np.repeat(np.arange(len(first) - 1), np.diff(first)) * PARITY_BITS + (mix(values) % np.uint64(PARITY_BITS)).astype(np.int64)
+    flips = np.bincount(place, minlength=(len(first) - 1) * PARITY_BITS).reshape(-1, PARITY_BITS)
+    return np.packbits((flips & 1).astype(np.uint8), axis=1)
+
+
+def few_differences(n_a: np.ndarray, n_b: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
+    """Whether sets with these sizes and parities differ in few enough bits for a similarity of ``least``."""
+    return np.bitwise_count(one ^ other).sum(1) <= (1 - least) / (1 + least) * (n_a + n_b) + 1e-6
+
+
 def may_reach(n_a: np.ndarray, n_b: np.ndarray, above: np.ndarray, below: np.ndarray, least: float) -> np.ndarray:
     """Whether the similarity of pairs of sets may be ``least`` or more.
 
@@ -105,15 +124,15 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0)[first:end], pa.array(np.diff(starts)),
                  pa.array((padded[starts[1:]] - padded[starts[:-1]]).view(np.int64)),
                  pa.array((turned[starts[1:]] - turned[starts[:-1]]).view(np.int64)),
-                 pa.array([row.tobytes() for row in sketches(values, starts)], pa.binary())],
+                 pa.array([a.tobytes() + b.tobytes() for a, b in zip(sketches(values, starts), parities(values, starts))], pa.binary())],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
 
-def _registers(column: pa.Array) -> np.ndarray:
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    joined = b"".join(column.to_pylist())
-    return np.frombuffer(joined, np.int16).reshape(-1, REGISTERS)
+def _sketch_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The registers and the parities of a column of sketches."""
+    joined = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * REGISTERS + PARITY_BITS // 8)
+    registers, flipped = np.split(joined, [2 * REGISTERS], axis=1)
+    return np.ascontiguousarray(registers).view(np.int16), np.ascontiguousarray(flipped).view(np.uint64)
 
 
 def band_width(least: float) -> int:
@@ -129,7 +148,7 @@ def _band_rows(width: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            registers = _registers(batch.column(1)).astype(np.uint64).reshape(-1, bands, width)
+            registers = _sketch_parts(batch.column(1))[0].astype(np.uint64).reshape(-1, bands, width)
             bucket = np.zeros(registers.shape[:2], np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
             for i in range(width):
                 bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
@@ -139,23 +158,18 @@ def _band_rows(width: int):
     return cut
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Registers above and below for rows (a, b, n_a, n_b, sketch_a, sketch_b)."""
-    for batch in batches:
-        if batch.num_rows:
-            a, b = _registers(batch.column(4)), _registers(batch.column(5))
-            yield pa.record_batch([*batch.columns[:4], pa.array((a > b).sum(1)), pa.array((a < b).sum(1))],
-                                  names=["a", "b", "n_a", "n_b", "above", "below"])
-
-
 def _plausible(least: float):
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of rows (a, b, n_a, n_b, sketch_a, sketch_b) whose similarity may be ``least``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                kept = may_reach(*(batch.column(i).to_numpy() for i in range(2, 6)), least)
+                n_a, n_b = (batch.column(i).to_numpy() for i in (2, 3))
+                (a, flipped_a), (b, flipped_b) = _sketch_parts(batch.column(4)), _sketch_parts(batch.column(5))
+                kept = may_reach(n_a, n_b, (a > b).sum(1), (a < b).sum(1), least) & few_differences(n_a, n_b, flipped_a, flipped_b, least)
                 yield batch.select([0, 1]).filter(pa.array(kept))
 
-    return estimate
+    return compare
 
 
 def _best_partners(least: float, proposals: int):
@@ -170,7 +184,7 @@ def _best_partners(least: float, proposals: int):
         table = table.sort_by([("bucket", "ascending"), ("block", "ascending"), ("chunk", "ascending")])
         bucket, block, chunk, node, n, component, probe = (
             table[name].to_numpy() for name in ("bucket", "block", "chunk", "node", "n_shingles", "component", "probe"))
-        registers = _registers(table["sketch"])
+        registers, flipped = _sketch_parts(table["sketch"])
         edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(block) != 0) | (np.diff(chunk) != 0)) + 1
         found = [np.zeros((0, 3), np.int64)]
         for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(node)]):
@@ -178,6 +192,7 @@ def _best_partners(least: float, proposals: int):
             for i in (np.flatnonzero(probe[start:end]) + start).tolist():
                 near = members[component[members] != component[i]]
                 near = near[np.minimum(n[near], n[i]) >= least * np.maximum(n[near], n[i])]
+                near = near[few_differences(n[near], n[i], flipped[near], flipped[i], least)]
                 equal = (registers[near] == registers[i]).sum(1)
                 near, equal = near[equal >= (least - 0.2) * REGISTERS], equal[equal >= (least - 0.2) * REGISTERS]
                 if len(near):
@@ -222,7 +237,8 @@ class _Corpus:
 
     def __init__(self, docs: DataFrame, least_percent: int):
         self.docs, self.least_percent = docs, least_percent
-        self.rows = saved(docs.mapInArrow(_sketch_rows, SKETCH_SCHEMA))
+        with small_batches(docs.sparkSession):
+            self.rows = saved(docs.mapInArrow(_sketch_rows, SKETCH_SCHEMA))
         self.classes = saved(
             self.rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
             .agg(F.min("doc_id").alias("node"), F.max("sketch").alias("sketch")))
@@ -231,16 +247,16 @@ class _Corpus:
         """The pairs (a, b) of classes whose full sets are similar enough."""
         pairs = saved(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = saved(self.docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows, "node long, shingles binary"))
-        both = (pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a").select("a", "b", "of_a", "of_b"))
-        return saved(both.mapInArrow(_confirmed(self.least_percent), "a long, b long"))
+        with small_batches(self.docs.sparkSession):
+            sets = saved(self.docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows, "node long, shingles binary"))
+            both = (pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a").select("a", "b", "of_a", "of_b"))
+            return saved(both.mapInArrow(_confirmed(self.least_percent), "a long, b long"))
 
 
 def _plausible_pairs(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sketches allow a similarity of ``least``."""
     return (pairs.join(of.toDF("b", "n_b", "sketch_b"), "b").join(of.toDF("a", "n_a", "sketch_a"), "a")
             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-            .mapInArrow(_compared, "a long, b long, n_a long, n_b long, above long, below long")
             .mapInArrow(_plausible(least), "a long, b long"))
 
 
