@@ -187,14 +187,15 @@ def score_quality(docs: DataFrame, network: ByteNetwork, kept_from: float = KEPT
 
 
 def keep_good(docs: DataFrame, network: ByteNetwork, kept_from: float = KEPT_FROM) -> DataFrame:
-    """The rows of ``docs`` that score ``kept_from`` or more, unchanged."""
-    column = docs.columns.index("text")
+    """The rows of ``docs`` that score ``kept_from`` or more, unchanged.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_scored(network, batch.column(column)) >= kept_from))
+    Only texts go to Python and only the verdicts come back.
+    """
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(_scored(network, texts) >= kept_from)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(good("text"))
 
 
 def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
