@@ -5,7 +5,7 @@ Documents are scored in blocks of about equal size, whatever their ids are.  A
 block asks for the words and the byte contexts it contains; the questions, packed into one row for each
 block and part of the model, go to the task that gathers that part; the answers
 go back to the block, in the order of its sorted keys, so that they need not
-repeat them.  All contexts that end in the same two bytes lie in one part; only
+repeat them.  Texts travel compressed.  All contexts that end in the same two bytes lie in one part; only
 the counts of single bytes and byte pairs, 65,536 at most, go to every task.
 """
 
@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routecast.llm.packed_rows import packed_rows, unpacked_rows
 from routecast.llm.tables import id_fold, read_table
 from routecast.llm.textbytes import Words, mix, text_runs
 from routecast.llm.trie_model import ContextTrie, byte_stream, summed
-from routecast.session import cut_lineage
+from routecast.session import saved
 
 #: Bytes of text that are scored together, on average.
 BLOCK_BYTES = 8 << 20
@@ -73,10 +74,10 @@ def _questions(parts: int):
     """Rows (kind, part, block, keys, counts): what a block contains, with counts in training rows."""
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = docs["block"][0].as_py()
+        block, docs = docs["block"][0].as_py(), unpacked_rows(docs)
         trained = ~docs["held_out"].to_numpy()
         found: dict[int, list] = {WORD: [], CONTEXT: []}
-        for first, end, keys in _keys(docs["text"].combine_chunks()):
+        for first, end, keys in _keys(docs["text"]):
             for kind, (values, starts) in keys.items():
                 found[kind].append(summed(values, np.repeat(trained[first:end], np.diff(starts)).astype(np.int64)))
         return pa.Table.from_batches([_packed(kind, block, *summed(*(np.concatenate(x) for x in zip(*runs))), parts)
@@ -119,10 +120,11 @@ def _scores(parts: int, train_tokens: int, train_texts: int, vocabulary: int):
     scale = np.log10(train_tokens + 0.5 * (vocabulary + 1))
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = unpacked_rows(docs)
         n = docs.num_rows
         # Of each run its rows, and of each kind its distinct keys, where they occur and where texts begin.
         runs = [(first, end, {kind: (*np.unique(values, return_inverse=True), starts) for kind, (values, starts) in keys.items()})
-                for first, end, keys in _keys(docs["text"].combine_chunks())]
+                for first, end, keys in _keys(docs["text"])]
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for kind, dtype in ((WORD, np.int64), (CONTEXT, np.float32)):
             keys = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [of[kind][0] for _, _, of in runs]))
@@ -174,12 +176,12 @@ def score_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs, train_words, train_texts, size = _low_orders(docs)
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    asked = docs.select("block", "held_out", "text").groupBy("block").applyInArrow(
+    asked = packed_rows(docs.select("block", "held_out", "text"), "block").groupBy("block").applyInArrow(
         _questions(parts), "kind long, part long, block long, keys binary, counts binary")
-    answers = cut_lineage(asked.groupBy("kind", "part").applyInArrow(
+    answers = saved(asked.groupBy("kind", "part").applyInArrow(
         _answers(pairs), "block long, kind long, part long, answer binary, known_words long"))
     vocabulary = (answers.agg(F.sum("known_words")).first()[0] or 0) + (train_texts > 0)
-    return (docs.groupBy("block").cogroup(answers.groupBy("block"))
+    return (packed_rows(docs, "block").groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(_scores(parts, train_words + train_texts, train_texts, vocabulary), SCORE_SCHEMA))
 
 
