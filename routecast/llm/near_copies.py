@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
+from routecast.llm.id_filter import split_by_keys
 from routecast.llm.tables import read_table
 from routecast.llm.textbytes import Words, mix, shingle_sets, text_runs
 from routecast.session import saved, small_batches
@@ -362,13 +363,16 @@ def drop_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Dat
     Of rows that repeat an id one stays; rows with a null id all stay.
     """
     groups = saved(group_near_copies(docs, least_percent).select("doc_id", "kept").where("doc_id is not null"))
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.where("not kept").select("doc_id").distinct()
     repeated = saved(groups.where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"))
+    # Only texts that may go are joined with the groups; the others stay where they lie.
+    doubtful, sure = split_by_keys(docs, saved(dropped.unionByName(repeated)), "doc_id")
+    kept = doubtful.join(dropped, "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():
-        return kept
+        return sure.unionByName(kept)
     one = (kept.join(repeated, "doc_id", "left_semi").select(docs.columns).groupBy("doc_id")
            .agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row")).select("row.*"))
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one)
+    return sure.unionByName(kept.join(repeated, "doc_id", "left_anti").select(docs.columns)).unionByName(one)
 
 
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routecast.llm.id_filter import split_by_keys
 from routecast.llm.tables import read_table
-from routecast.session import cut_lineage
+from routecast.session import cut_lineage, saved
 
 #: Kind, pattern, group of the secret, least length of that group, and a pattern
 #: that every text with such a match contains.
@@ -124,8 +125,8 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[secret]
     key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
     found = cut_lineage(docs.select("doc_id", key.alias("__id"), F.col(owner).alias("owner"), spans.alias("spans")).where("size(spans) > 0"))
     live = ownership(found, docs.select(F.col(owner).alias("owner"))).where("not example").select("hash")
-    wanted = (found.select("__id", F.explode("spans").alias("span")).select("__id", F.col("span.hash").alias("hash")).distinct()
-              .join(live, "hash", "left_semi").groupBy("__id").agg(F.collect_list("hash").alias("__live")))
+    wanted = saved(found.select("__id", F.explode("spans").alias("span")).select("__id", F.col("span.hash").alias("hash")).distinct()
+                   .join(live, "hash", "left_semi").groupBy("__id").agg(F.collect_list("hash").alias("__live")))
 
     def cover(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -135,9 +136,10 @@ def redact_secrets(docs: DataFrame, owner: str = "source", mark: str = "[secret]
     chosen = F.filter(spans, lambda s: F.array_contains("__live", s["hash"]))
     clean = F.aggregate(chosen, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
                         lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    joined = docs.withColumn("__id", key).join(wanted, "__id", "left")
+    # Only texts that may hold a live secret are joined; the others stay where they lie.
+    doubtful, sure = split_by_keys(docs.withColumn("__id", key), wanted.select("__id"), "__id")
     text = F.when(F.col("__live").isNotNull() & F.col("text").isNotNull(), clean).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(docs.columns)
+    return sure.select(docs.columns).unionByName(doubtful.join(wanted, "__id", "left").withColumn("text", text).select(docs.columns))
 
 
 def run_secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
