@@ -29,6 +29,18 @@ def test_a_block_holds_only_stations_that_can_be_nearest(spark):
     assert 0 < inside.agg(F.max(F.size("around"))).first()[0] <= 16
 
 
+def test_crowded_regions_leave_short_lists_and_exact_answers(spark):
+    rnd = random.Random(5)
+    places = [(rnd.uniform(40, 48), rnd.uniform(0, 8)) for _ in range(2000)] + [(-60.0, 100.0), (10.0, -170.0)]
+    stations = spark.createDataFrame([(2016, i, f"S{i}", "1", *place) for i, place in enumerate(places)],
+                                     "year int, catalog_line long, usaf string, wban string, lat double, lng double")
+    assert station_blocks(stations).where("block_side > 0").agg(F.max(F.size("around"))).first()[0] <= 40
+    points = [(rnd.uniform(39, 49), rnd.uniform(-1, 9)) for _ in range(50)] + [(123.5, 4.0), (-20.0, 30.0), (50.0, 700.0), (0.0, 192.0)]
+    found = with_stations(spark.createDataFrame(points, "lat double, lng double"), stations, [F.lit(2016)]).collect()
+    nearest = {p: min(range(len(places)), key=lambda i: math.dist(p, places[i])) for p in points}
+    assert {(r.lat, r.lng): r.stations[0].catalog_line for r in found} == nearest
+
+
 def test_only_station_years_that_can_win_are_searched(spark):
     readings = [("A", "1", year, day, dt.datetime(year, 1, 1) + dt.timedelta(days=day), 10) for year in (2015, 2016) for day in range(0, 360, 5)]
     bins = hourly_bins(spark.createDataFrame(readings, "usaf string, wban string, year int, line_no long, obs_ts timestamp, temperature_tenths int"))
